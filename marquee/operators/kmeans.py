@@ -271,7 +271,7 @@ def dense_centres(vectors: DataFrame, vec_col: str, label_col: str, max_centres:
 
 def assign_dense(vectors: DataFrame, vec_col: str, centres: Sequence[tuple[int, Sequence[float]]]) -> DataFrame:
     """Add `cluster` (label of the nearest centre, ties to the smallest label)
-    and `distance` (Euclidean distance to it)."""
+    and `distance` (Euclidean distance to it); a null vector gets neither."""
     ordered = sorted(centres, key=lambda t: t[0])
     dists = []
     for _, c in ordered:
@@ -282,6 +282,7 @@ def assign_dense(vectors: DataFrame, vec_col: str, centres: Sequence[tuple[int,
     d = F.array(*dists)
     tmp = vectors.withColumn("_d", d)
     pos = F.array_position(F.col("_d"), F.array_min("_d"))
-    return tmp.withColumn("cluster", F.element_at(labels, pos.cast("int")).cast("int")).withColumn(
-        "distance", F.sqrt(F.array_min("_d"))
+    present = F.col(vec_col).isNotNull()
+    return tmp.withColumn("cluster", F.when(present, F.element_at(labels, pos.cast("int")).cast("int"))).withColumn(
+        "distance", F.when(present, F.sqrt(F.array_min("_d")))
     ).drop("_d")

@@ -86,8 +86,11 @@ def silhouette_reproducible(spark: SparkSession, tables_dir: str, cfg: ClusterCo
 
 
 def silhouette_dense(spark: SparkSession, tables_dir: str, cfg: ClusterConfig = ClusterConfig()) -> DataFrame:
-    """Mean silhouette of the embeddings' own labels, Euclidean distance."""
-    emb = read_table(spark, tables_dir, "embeddings").where(F.col("label").isNotNull())
+    """Mean silhouette of the embeddings' own labels, Euclidean distance.
+
+    Rows without a label or without a vector cannot be scored and are left out.
+    """
+    emb = read_table(spark, tables_dir, "embeddings").where(F.col("label").isNotNull() & F.col("embedding").isNotNull())
     picked = sample_ids(emb.select("vec_id"), "vec_id", cfg.sample_size, cfg.random_state)
     sample = emb.join(picked, "vec_id").select(
         F.col("label").alias("cluster"), F.col("embedding").cast("array<double>").alias("vec")
