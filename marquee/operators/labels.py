@@ -43,19 +43,12 @@ def alignment_report(features: DataFrame, catalog: DataFrame, labels: DataFrame)
     """One row: feature rows, labelled rows, missing rows, unknown label ids."""
     lab = one_label_per_title(labels)
     per_row = features.select("title_id").join(lab, "title_id", "left")
-    counts = per_row.agg(
-        F.count(F.lit(1)).alias("n_features"),
-        F.count("cluster").alias("n_labelled"),
-    )
-    unknown = labels.select("title_id").distinct().join(catalog.select("title_id"), "title_id", "left_anti")
-    n_unknown = unknown.agg(F.count(F.lit(1)).alias("n_unknown_labels"))
-    out = counts.crossJoin(n_unknown)
-    return out.select(
-        F.col("n_features").cast("bigint"),
-        F.col("n_labelled").cast("bigint"),
-        (F.col("n_features") - F.col("n_labelled")).cast("bigint").alias("n_missing"),
-        F.col("n_unknown_labels").cast("bigint"),
-        (F.col("n_features") == F.col("n_labelled")).alias("aligned"),
+    counts = per_row.agg(F.count(F.lit(1)).alias("n_features"), F.count("cluster").alias("n_labelled")).first()
+    unknown = labels.select("title_id").distinct().join(catalog.select("title_id"), "title_id", "left_anti").count()
+    n_features, n_labelled = counts["n_features"], counts["n_labelled"]
+    row = (n_features, n_labelled, n_features - n_labelled, unknown, n_features == n_labelled)
+    return features.sparkSession.createDataFrame(
+        [row], "n_features bigint, n_labelled bigint, n_missing bigint, n_unknown_labels bigint, aligned boolean"
     )
 
 
