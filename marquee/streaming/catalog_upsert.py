@@ -1,22 +1,26 @@
 """Keep the catalog current while export lines keep arriving.
 
-Export lines are read as a file stream. Each micro-batch:
+Export lines are read as a file stream and the catalog is kept as a
+log-structured table: a compacted base plus per-batch deltas. Each
+micro-batch:
 
 1. sets aside lines of files that are not accepted (unlisted, or a header
    lacking a required column) under `set_aside/batch=<id>`;
 2. reduces its accepted lines to one winner per title key, the smallest
-   (file_id, line_no), with a map-side-combining aggregation;
-3. merges the winners with the previous committed version of the table by
-   the same rule, so a late line with a smaller (file_id, line_no) replaces
-   the current row, a larger one is ignored and a copy changes nothing;
-4. writes the result as version `v=<batch id>`.
-
-Versions are written whole and a reader takes the newest one, so a version
-is either complete or invisible. A batch replayed after a restart (the
-stream's checkpoint records which batches committed) is rebuilt from the
-version before it and the same input files, giving the same result: no key
-is lost or doubled. Older versions stay available for audit; pruning them is
-left to a retention job.
+   (file_id, line_no), with a map-side-combining aggregation, and writes
+   only those winners as `delta/batch=<id>`: the write grows with the batch,
+   not with the table;
+3. every `compact_every` batches, folds the newest base and the deltas since
+   into a new base `base/upto=<id>`.
+
+The table is the newest base and the later deltas, reduced per key by the
+same keep-first rule. Keep-first is a minimum, so the order in which lines
+arrive does not matter: a late line with a smaller (file_id, line_no)
+replaces the current row, a larger one is ignored, and a copy changes
+nothing. A batch replayed after a restart (the stream checkpoint records
+which batches committed) rewrites its own delta and base folders from the
+same input, so no key is lost or doubled. Older bases and deltas stay for
+audit; pruning them is left to a retention job.
 """
 
 from __future__ import annotations
@@ -36,30 +40,47 @@ from marquee.sources.exports import accepted_files, map_null_markers
 _STATE = ("file_id", "line_no", "platform", "title", "type", "release_year", "duration", "listed_in", "country", "cast")
 
 
-def _versions(spark: SparkSession, table_dir: str) -> DataFrame | None:
+def _read(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        return spark.read.parquet(table_dir)
+        return spark.read.parquet(path)
     except AnalysisException:
         return None
 
 
-def latest_version(spark: SparkSession, table_dir: str, before: int | None = None) -> int | None:
-    """Newest committed version number, optionally older than `before`."""
-    df = _versions(spark, table_dir)
-    if df is None:
+def _state_rows(spark: SparkSession, table_dir: str, upto: int | None = None) -> DataFrame | None:
+    """Newest base (at or before `upto`) and the deltas after it, unreduced."""
+    base = _read(spark, os.path.join(table_dir, "base"))
+    deltas = _read(spark, os.path.join(table_dir, "delta"))
+    base_v = None
+    if base is not None:
+        versions = base.select("upto").distinct()
+        if upto is not None:
+            versions = versions.where(F.col("upto") <= upto)
+        base_v = versions.agg(F.max("upto")).first()[0]
+    parts = []
+    if base_v is not None:
+        parts.append(base.where(F.col("upto") == base_v).drop("upto"))
+    if deltas is not None:
+        d = deltas
+        if base_v is not None:
+            d = d.where(F.col("batch") > base_v)
+        if upto is not None:
+            d = d.where(F.col("batch") <= upto)
+        parts.append(d.drop("batch"))
+    if not parts:
         return None
-    vs = df.select("v").distinct()
-    if before is not None:
-        vs = vs.where(F.col("v") < before)
-    row = vs.agg(F.max("v")).first()
-    return None if row is None else row[0]
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    return rows
 
 
-def _state(spark: SparkSession, table_dir: str, version: int) -> DataFrame:
-    return _versions(spark, table_dir).where(F.col("v") == version).drop("v")
+def _keep_first(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("title_id").agg(F.min(F.struct(*_STATE)).alias("w")).select("title_id", "w.*")
 
 
-def upsert_batch(batch: DataFrame, batch_id: int, files: DataFrame, table_dir: str, set_aside_dir: str) -> None:
+def upsert_batch(batch: DataFrame, batch_id: int, files: DataFrame, table_dir: str, set_aside_dir: str,
+                 compact_every: int = 10) -> None:
     """Merge one micro-batch of raw export lines into the catalog table."""
     spark = batch.sparkSession
     ok = accepted_files(files)
@@ -67,13 +88,17 @@ def upsert_batch(batch: DataFrame, batch_id: int, files: DataFrame, table_dir: s
         os.path.join(set_aside_dir, f"batch={batch_id}")
     )
     lines = map_null_markers(batch.join(ok, "file_id", "left_semi"))
-    incoming = keyed_lines(lines).select("title_id", F.struct(*_STATE).alias("w"))
-    prev_v = latest_version(spark, table_dir, before=batch_id)
-    if prev_v is not None:
-        prev = _state(spark, table_dir, prev_v).select("title_id", F.struct(*_STATE).alias("w"))
-        incoming = prev.unionByName(incoming)
-    merged = incoming.groupBy("title_id").agg(F.min("w").alias("w")).select("title_id", "w.*")
-    merged.write.mode("overwrite").parquet(os.path.join(table_dir, f"v={batch_id}"))
+    winners = _keep_first(keyed_lines(lines).select("title_id", *_STATE))
+    winners.write.mode("overwrite").parquet(os.path.join(table_dir, "delta", f"batch={batch_id}"))
+    if compact_every > 0 and (batch_id + 1) % compact_every == 0:
+        compact(spark, table_dir, batch_id)
+
+
+def compact(spark: SparkSession, table_dir: str, upto: int) -> None:
+    """Fold the newest base and the deltas up to batch `upto` into a new base."""
+    rows = _state_rows(spark, table_dir, upto)
+    if rows is not None:
+        _keep_first(rows).write.mode("overwrite").parquet(os.path.join(table_dir, "base", f"upto={upto}"))
 
 
 def start_catalog_upsert(
@@ -86,20 +111,22 @@ def start_catalog_upsert(
     checkpoint_dir: str,
     max_files_per_trigger: int = 1,
     available_now: bool = True,
+    compact_every: int = 10,
 ) -> StreamingQuery:
     """Start the upsert stream over the export files arriving in `landing_dir`."""
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing_dir)
     writer = stream.writeStream.foreachBatch(
-        lambda df, bid: upsert_batch(df, bid, files, table_dir, set_aside_dir)
+        lambda df, bid: upsert_batch(df, bid, files, table_dir, set_aside_dir, compact_every)
     ).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def read_catalog_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The newest committed version as the sixteen catalog columns."""
-    v = latest_version(spark, table_dir)
-    if v is None:
-        raise FileNotFoundError(f"no committed catalog version under {table_dir}")
-    state = _state(spark, table_dir, v)
+    """The current catalog: newest base and later deltas, keep-first per key,
+    as the sixteen catalog columns."""
+    rows = _state_rows(spark, table_dir)
+    if rows is None:
+        raise FileNotFoundError(f"no catalog data under {table_dir}")
+    state = _keep_first(rows)
     return derive_columns(state.drop("file_id", "line_no")).select(*CATALOG_COLUMNS)
