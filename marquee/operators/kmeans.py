@@ -67,6 +67,10 @@ def unit_rows(features: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 _ASSIGNED = "title_id string, cluster int, sq_dist double"
+
+# Squared distances closer than this are a tie (rounding of |x|^2 - 2x.c + |c|^2
+# is about 1e-16 for unit rows; distinct distances differ by far more).
+TIE_TOLERANCE = 1e-12
 _PARTIAL = "cluster int, a int, f int, n long"
 
 
@@ -82,7 +86,10 @@ def _nearest(pdf, centres: np.ndarray, n_features: int):
     xx = (a > 0).astype(np.float64)
     cc = (centres * centres).sum(axis=1)
     d = xx[:, None] - 2.0 * (m @ centres.T) + cc[None, :]
-    j = d.argmin(axis=1)
+    # Distances equal in exact arithmetic can differ in the last bits here;
+    # within TIE_TOLERANCE they count as a tie and go to the lower number.
+    near = d <= d.min(axis=1, keepdims=True) + TIE_TOLERANCE
+    j = near.argmax(axis=1)
     return j, d[np.arange(len(pdf)), j], a
 
 

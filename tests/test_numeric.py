@@ -80,3 +80,41 @@ def test_dense_knn_brute_force(spark):
         order = sorted((j for j in range(30) if j != q), key=lambda j: (-s[q, j], j))[:3]
         mine = [r["neighbor"] for r in sorted((r for r in got if r["qid"] == q), key=lambda r: r["rank"])]
         assert mine == order
+
+
+def _numpy_reproducible_kmeans(ids, sets, names, k=12, seed=42, steps=20):
+    """Brute-force replay of the reproducible k-means on collected rows."""
+    import hashlib
+
+    pos = {n: i for i, n in enumerate(names)}
+    x = np.zeros((len(ids), len(names)))
+    for r, s in enumerate(sets):
+        if s:
+            x[r, [pos[f] for f in s]] = 1.0 / math.sqrt(len(s))
+    reps = {}
+    for tid, s in sorted(zip(ids, sets)):
+        reps.setdefault(tuple(s), tid)
+    by_hash = sorted(reps.items(), key=lambda kv: (hashlib.sha1(f"{seed}|{kv[1]}".encode()).hexdigest(), kv[1]))[:k]
+    row_of = {tid: r for r, tid in enumerate(ids)}
+    centres = np.array([x[row_of[tid]] for _, tid in by_hash])
+
+    def nearest(c):
+        # Ties (equal up to rounding) go to the lower number.
+        d = ((x[:, None, :] - c[None, :, :]) ** 2).sum(axis=2)
+        return (d <= d.min(axis=1, keepdims=True) + 1e-12).argmax(axis=1)
+
+    for _ in range(steps):
+        lab = nearest(centres)
+        for j in range(len(centres)):
+            if (lab == j).any():
+                centres[j] = x[lab == j].mean(axis=0)
+    return dict(zip(ids, nearest(centres).tolist()))
+
+
+def test_reproducible_kmeans_matches_brute_force(spark, sf0001):
+    inp = core_inputs(spark, sf0001)
+    names = inp.space.names
+    rows = inp.features.collect()
+    expected = _numpy_reproducible_kmeans([r["title_id"] for r in rows], [list(r["active"]) for r in rows], names)
+    got = {r["title_id"]: r["cluster"] for r in fit_kmeans_reproducible(inp.features, names).labels.collect()}
+    assert got == expected
