@@ -27,17 +27,24 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+_LOCAL_DIRS: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-visible folder for checkpoints and job scratch tables."""
+    """The cluster-visible folder for checkpoints and job scratch tables.
+
+    The session setting is fixed once the session starts, so a local-mode
+    session without it gets one temporary folder per application instead.
+    """
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
-    if not configured:
-        if not _is_local(spark):
-            raise RuntimeError(
-                f"set {CHECKPOINT_SETTING} to a folder shared by all executors"
-            )
-        configured = tempfile.mkdtemp(prefix="marquee-")
-        spark.conf.set(CHECKPOINT_SETTING, configured)
-    return configured
+    if configured:
+        return configured
+    if not _is_local(spark):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder shared by all executors")
+    app = spark.sparkContext.applicationId
+    if app not in _LOCAL_DIRS:
+        _LOCAL_DIRS[app] = tempfile.mkdtemp(prefix="marquee-")
+    return _LOCAL_DIRS[app]
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
