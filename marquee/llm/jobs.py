@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import language, mixing, packing, token_counts
+from marquee.llm import language, mixing, near_vectors, neighbours, packing, token_counts
 from marquee.sources.exports import read_table
 
 
@@ -44,3 +44,13 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"
     )
+
+
+def similar_vector_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and classes of all vectors that share a label and are nearly parallel."""
+    return near_vectors.near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"), threshold=0.98)
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest of all vectors to every hundredth one."""
+    return neighbours.nearest(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
