@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import language, mixing, near_vectors, neighbours, packing, token_counts
+from marquee.llm import language, long_matches, mixing, near_texts, near_vectors, neighbours, packing, passages, token_counts
 from marquee.sources.exports import read_table
 
 
@@ -54,3 +54,19 @@ def similar_vector_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten nearest of all vectors to every hundredth one."""
     return neighbours.nearest(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class of near-duplicates of every document."""
+    return near_texts.near_duplicate_texts(read_table(spark, tables_dir, "documents"), threshold=0.8)
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of 50 words or more that an earlier document has as well."""
+    return passages.near_duplicate_passages(read_table(spark, tables_dir, "documents"), words=50, threshold=0.8)
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What stays of every document without the 200-byte strings that occur
+    more than once in the collection."""
+    return long_matches.digest(long_matches.remove_repeats(read_table(spark, tables_dir, "documents"), length=200))

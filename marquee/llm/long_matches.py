@@ -30,16 +30,6 @@ LENGTH = 200
 SEED_BYTES = 32
 
 
-def _smallest(values: np.ndarray, width: int) -> np.ndarray:
-    """Minimum of every run of `width` values."""
-    done = 1
-    while done < width:
-        step = min(done, width - done)
-        values = np.minimum(values[:-step], values[step:])
-        done += step
-    return values
-
-
 def suffixes(part: texts.TextSlice, length: int = LENGTH) -> tuple[np.ndarray, ...]:
     """Runs of windows that share a picked place: text number, first window
     start (in the slice), number of windows, head hash, and hash of all that
@@ -52,7 +42,7 @@ def suffixes(part: texts.TextSlice, length: int = LENGTH) -> tuple[np.ndarray, .
     seed = texts.hashes(prefix, at, at + SEED_BYTES)
     # High bits: fingerprint; low bits: place, so that the leftmost of equal ones wins.
     bits = np.uint64(int(len(part.data)).bit_length())
-    picked = _smallest(seed >> bits << bits | at.astype(np.uint64), length - SEED_BYTES + 1)
+    picked = texts.smallest(seed >> bits << bits | at.astype(np.uint64), length - SEED_BYTES + 1)
     picked = (picked & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
     start = np.arange(len(picked))
     text = part.text_of(start)

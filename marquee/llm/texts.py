@@ -128,3 +128,13 @@ def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 def sums(values: np.ndarray, groups: np.ndarray, n: int) -> np.ndarray:
     """Sum of `values` by sorted or unsorted group number, as float64."""
     return np.bincount(groups, weights=values, minlength=n)[:n]
+
+
+def smallest(values: np.ndarray, width: int) -> np.ndarray:
+    """Minimum of every run of `width` values."""
+    done = 1
+    while done < width:
+        step = min(done, width - done)
+        values = np.minimum(values[:-step], values[step:])
+        done += step
+    return values
