@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 # White space of the word pattern [^\x20\x09-\x0D]+.
 SPACE = np.zeros(256, dtype=bool)
