@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm import texts
-from marquee.runtime import broadcast_if_small, checkpoint, ship_package
+from marquee.runtime import broadcast_if_small, scratch_path, ship_package
 
 LENGTH = 200
 SEED_BYTES = 32
@@ -83,6 +83,14 @@ def _suffix_table(docs: DataFrame, length: int, batches: int) -> DataFrame:
     return table.withColumn("batch", F.pmod(F.xxhash64("doc_id"), F.lit(batches)).cast("int"))
 
 
+def stored(table: DataFrame) -> DataFrame:
+    """The table, written to the shared folder and read again. Parquet packs
+    these narrow columns into about half of a checkpoint's bytes."""
+    path = scratch_path(table.sparkSession, "matches")
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 class SuffixIndex:
     """Sorted arrays of suffix heads, at most one of each rank."""
 
@@ -92,13 +100,13 @@ class SuffixIndex:
     def add(self, heads: DataFrame) -> DataFrame:
         """File the heads (column `head`) of a new batch. Returns those that
         occur twice in the batch or were filed before."""
-        new = checkpoint(heads.groupBy("head").agg((F.count("*") > 1).alias("again")).sortWithinPartitions("head"))
+        new = stored(heads.groupBy("head").agg((F.count("*") > 1).alias("again")).sortWithinPartitions("head"))
         known = [new.join(level, "head", "left_semi").select("head") for level in self.levels.values()]
         found = reduce(DataFrame.union, known, new.where("again").select("head"))
         rank, array = 0, new.select("head")
         while rank in self.levels:
             array, rank = array.union(self.levels.pop(rank)), rank + 1
-        self.levels[rank] = checkpoint(array.distinct().sortWithinPartitions("head")) if rank else array
+        self.levels[rank] = stored(array.distinct().sortWithinPartitions("head")) if rank else array
         return found
 
 
@@ -126,26 +134,26 @@ def _windows(docs: DataFrame, runs: DataFrame, length: int) -> DataFrame:
     return texts_of.mapInArrow(run, "doc_id long, start int, window long")
 
 
-def repeated_spans(docs: DataFrame, length: int = LENGTH, batches: int = 4) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int = LENGTH, batches: int = 2) -> DataFrame:
     """Runs of windows of `length` bytes that also start elsewhere: `doc_id`,
     `start` (byte) and `n` (windows that start there one after another)."""
-    table = checkpoint(_suffix_table(docs, length, batches))
+    table = stored(_suffix_table(docs, length, batches))
     index = SuffixIndex()
     heads = reduce(DataFrame.union, [index.add(table.where(F.col("batch") == i).select("head")) for i in range(batches)])
-    common = checkpoint(table.drop("batch").join(checkpoint(heads.distinct()), "head", "left_semi"))
+    common = stored(table.drop("batch").join(stored(heads.distinct()), "head", "left_semi"))
     classes = common.groupBy("head", "whole").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "start")).alias("one"))
     # Runs found nowhere else as a whole are compared window by window, also
     # with one example of each run under the same head that was found again.
     mixed = classes.where("copies = 1").select("head").distinct()
     single = classes.join(mixed, "head", "left_semi").select("head", "whole", "one.doc_id", "one.start")
     examples = common.join(single, ["head", "whole", "doc_id", "start"], "left_semi").select("doc_id", "start", "n")
-    windows = checkpoint(_windows(docs, checkpoint(examples), length))
+    windows = stored(_windows(docs, stored(examples), length))
     again = windows.groupBy("window").agg(F.count("*").alias("copies")).where("copies > 1").select("window")
     whole = common.join(classes.where("copies > 1").select("head", "whole"), ["head", "whole"], "left_semi")
     return whole.select("doc_id", "start", "n").union(windows.join(again, "window", "left_semi").select("doc_id", "start", F.lit(1)))
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH, batches: int = 4) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = LENGTH, batches: int = 2) -> DataFrame:
     """Remove every byte covered by a `length`-byte string that also starts
     anywhere else in the collection, the same text included.
 
@@ -155,7 +163,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, batches: int = 4) -> D
     removed run) and `rest`, the remaining bytes.
     """
     ship_package(docs.sparkSession)
-    spans = checkpoint(repeated_spans(docs, length, batches).groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("runs")))
+    spans = stored(repeated_spans(docs, length, batches).groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("runs")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
