@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import language, long_matches, mixing, near_texts, near_vectors, neighbours, packing, passages, token_counts
+from marquee.llm import katz, language, long_matches, mixing, near_texts, near_vectors, neighbours, packing, passages, token_counts
 from marquee.sources.exports import read_table
 
 
@@ -70,3 +70,14 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     """What stays of every document without the 200-byte strings that occur
     more than once in the collection."""
     return long_matches.digest(long_matches.remove_repeats(read_table(spark, tables_dir, "documents"), length=200))
+
+
+def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log probability of every document under a model learned from six
+    sevenths of them; the rest is marked as held out."""
+    pairs = katz.word_pairs(read_table(spark, tables_dir, "documents"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    model = katz.fit_katz(pairs.where(~held_out))
+    return katz.score_texts(pairs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
+    )
