@@ -23,7 +23,7 @@ WS = (
 EDGE_WS = f"^{WS}+|{WS}+$"
 
 # An integral number as text: sign, ASCII digits, optionally a point and digits.
-NUMBER_PATTERN = r"^([+-]?)([0-9]+)(?:\.([0-9]*))?$"
+NUMBER_PATTERN = r"^([+-]?)([0-9]+)(?:\.([0-9]+))?$"
 
 MINUTES_PATTERN = f"(?i)^{WS}*([0-9]+){WS}*(?:min|mins|minute|minutes){WS}*$"
 SEASONS_PATTERN = f"(?i)^{WS}*([0-9]+){WS}*(?:season|seasons){WS}*$"
@@ -47,7 +47,7 @@ def strip(c: str | Column) -> Column:
 def coerce_year(c: str | Column) -> Column:
     """Integer value of a year text, or null unless it is a whole number.
 
-    '2019', ' 2019 ' and '2019.0' give 2019; '2019.5', 'unknown' and values
+    '2019', ' 2019 ' and '2019.0' give 2019; '2019.', '2019.5', 'unknown' and values
     outside BIGINT give null.
     """
     s = strip(c)

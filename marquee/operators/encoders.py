@@ -208,18 +208,34 @@ def long_form(features: DataFrame, names: Sequence[str]) -> DataFrame:
     return exploded.withColumn("index", (F.array_position(lookup, F.col("feature")) - 1).cast("int"))
 
 
+def wide_columns(names: Sequence[str]) -> dict[str, str]:
+    """The wide table's column for each feature name.
+
+    Column names that differ only in case count as equal in Spark, so the second
+    and later ones, in the order of `names`, get `~2`, `~3` and so on.
+    """
+    taken, columns = {"title_id"}, {}
+    for name in names:
+        column, n = name, 1
+        while column.lower() in taken:
+            n += 1
+            column = f"{name}~{n}"
+        taken.add(column.lower())
+        columns[name] = column
+    return columns
+
+
 def wide_form(features: DataFrame, names: Sequence[str]) -> DataFrame:
-    """One TINYINT 0/1 column per feature name, keyed by title_id."""
+    """One TINYINT 0/1 column per feature name (see `wide_columns`), keyed by title_id."""
     return features.select(
         "title_id",
-        *[F.array_contains("active", n).cast("tinyint").alias(n) for n in names],
+        *[F.array_contains("active", n).cast("tinyint").alias(c) for n, c in wide_columns(names).items()],
     )
 
 
-def from_wide(wide: DataFrame) -> DataFrame:
-    """The active-set form of a wide 0/1 table."""
-    names = [c for c in wide.columns if c != "title_id"]
-    flags = [F.when(F.col(f"`{n}`") == 1, F.lit(n)) for n in names]
+def from_wide(wide: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The active-set form of a wide 0/1 table made with the same `names`."""
+    flags = [F.when(F.col(f"`{c}`") == 1, F.lit(n)) for n, c in wide_columns(names).items()]
     active = F.array_sort(F.array_compact(F.array(*flags))) if flags else F.array().cast("array<string>")
     return wide.select("title_id", active.alias("active")).withColumn("n_active", F.size("active").cast("int"))
 

@@ -23,7 +23,7 @@ typed AS (
         p.* EXCLUDE (year_text),
         p.release_year AS release_year_raw,
         CASE
-            WHEN regexp_full_match(p.year_text, '[+-]?[0-9]+(\.[0-9]*)?')
+            WHEN regexp_full_match(p.year_text, '[+-]?[0-9]+(\.[0-9]+)?')
              AND regexp_full_match(regexp_extract(p.year_text, '\.([0-9]*)$', 1), '0*')
             THEN TRY_CAST(regexp_extract(p.year_text, '^([+-]?[0-9]+)', 1) AS BIGINT)
         END AS year
