@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm import texts
-from marquee.runtime import broadcast_if_small, scratch_path, ship_package
+from marquee.runtime import scratch_path, ship_package
 
 LENGTH = 200
 SEED_BYTES = 32
@@ -113,7 +113,7 @@ class SuffixIndex:
 def _windows(docs: DataFrame, runs: DataFrame, length: int) -> DataFrame:
     """Hash and place of each single window of the given runs."""
     listed = runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("runs"))
-    texts_of = docs.select("doc_id", "text").join(broadcast_if_small(listed), "doc_id")
+    texts_of = docs.select("doc_id", "text").join(listed, "doc_id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -192,7 +192,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, batches: int = 2) -> D
                     names=["doc_id", "n_bytes", "spans", "rest"],
                 )
 
-    joined = docs.select("doc_id", "text").join(broadcast_if_small(spans), "doc_id", "left")
+    joined = docs.select("doc_id", "text").join(spans, "doc_id", "left")
     return joined.mapInArrow(cut, "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, rest binary")
 
 
