@@ -18,8 +18,9 @@ same keep-first rule. Keep-first is a minimum, so the order in which lines
 arrive does not matter: a late line with a smaller (file_id, line_no)
 replaces the current row, a larger one is ignored, and a copy changes
 nothing. A batch replayed after a restart (the stream checkpoint records
-which batches committed) rewrites its own delta and base folders from the
-same input, so no key is lost or doubled. Older bases and deltas stay for
+which batches committed) rewrites its own delta from the same input. A base
+is read only after its marker `finished/upto=<id>` is written, so one left half
+written is ignored and written anew: no key is lost or doubled. Older bases and deltas stay for
 audit; pruning them is left to a retention job.
 """
 
@@ -27,7 +28,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -36,30 +36,24 @@ from pyspark.sql.types import StructType
 from marquee.config import CATALOG_COLUMNS
 from marquee.operators.catalog import derive_columns, keyed_lines
 from marquee.sources.exports import accepted_files, map_null_markers
+from marquee.streaming.tables import read_if_any
 
 _STATE = ("file_id", "line_no", "platform", "title", "type", "release_year", "duration", "listed_in", "country", "cast")
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+def _newest_base(spark: SparkSession, table_dir: str) -> int | None:
+    """Last batch folded into a finished base."""
+    finished = read_if_any(spark, os.path.join(table_dir, "finished"))
+    return None if finished is None else finished.agg(F.max("upto")).first()[0]
 
 
 def _state_rows(spark: SparkSession, table_dir: str, upto: int | None = None) -> DataFrame | None:
-    """Newest base (at or before `upto`) and the deltas after it, unreduced."""
-    base = _read(spark, os.path.join(table_dir, "base"))
-    deltas = _read(spark, os.path.join(table_dir, "delta"))
-    base_v = None
-    if base is not None:
-        versions = base.select("upto").distinct()
-        if upto is not None:
-            versions = versions.where(F.col("upto") <= upto)
-        base_v = versions.agg(F.max("upto")).first()[0]
+    """Newest finished base and the deltas after it (up to `upto`), unreduced."""
+    deltas = read_if_any(spark, os.path.join(table_dir, "delta"))
+    base_v = _newest_base(spark, table_dir)
     parts = []
     if base_v is not None:
-        parts.append(base.where(F.col("upto") == base_v).drop("upto"))
+        parts.append(spark.read.parquet(os.path.join(table_dir, "base", f"upto={base_v}")))
     if deltas is not None:
         d = deltas
         if base_v is not None:
@@ -95,10 +89,18 @@ def upsert_batch(batch: DataFrame, batch_id: int, files: DataFrame, table_dir: s
 
 
 def compact(spark: SparkSession, table_dir: str, upto: int) -> None:
-    """Fold the newest base and the deltas up to batch `upto` into a new base."""
+    """Fold the newest base and the deltas up to batch `upto` into a new base.
+
+    The base counts only once its marker is there, which is written last. A
+    finished base is never written again.
+    """
+    newest = _newest_base(spark, table_dir)
+    if newest is not None and newest >= upto:
+        return
     rows = _state_rows(spark, table_dir, upto)
     if rows is not None:
         _keep_first(rows).write.mode("overwrite").parquet(os.path.join(table_dir, "base", f"upto={upto}"))
+        spark.range(1).coalesce(1).write.mode("overwrite").parquet(os.path.join(table_dir, "finished", f"upto={upto}"))
 
 
 def start_catalog_upsert(
