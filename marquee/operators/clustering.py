@@ -28,21 +28,23 @@ class Clustering:
     config: ClusterConfig
 
 
-def _unit_dense(features: DataFrame, names: Sequence[str]) -> DataFrame:
+def _dense(features: DataFrame, names: Sequence[str], unit: bool) -> DataFrame:
     d = len(names)
+    w = F.lit(1.0) / F.sqrt(F.size("idx").cast("double")) if unit else F.lit(1.0)
     indexed = with_indices(features, names)
     return indexed.select(
         F.conv("title_id", 16, 10).cast("long").alias("tid"),
         F.transform(
             F.sequence(F.lit(0), F.lit(d - 1)),
-            lambda i: F.when(F.array_contains("idx", i), F.lit(1.0) / F.sqrt(F.size("idx").cast("double"))).otherwise(F.lit(0.0)),
+            lambda i: F.when(F.array_contains("idx", i), w).otherwise(F.lit(0.0)),
         ).alias("vec"),
     )
 
 
 def fit_clusters(features: DataFrame, names: Sequence[str], cfg: ClusterConfig = ClusterConfig(),
                  score: bool = False) -> Clustering:
-    """Cluster feature sets with k-means or Ward ('agglom') on unit rows.
+    """Cluster feature sets with k-means or Ward ('agglom'), on unit rows
+    or, without `use_cosine`, on the 0/1 rows as they are.
 
     An unknown method is an error. With `score`, the silhouette of the seeded
     sample is computed as well (null when it is undefined).
@@ -54,7 +56,7 @@ def fit_clusters(features: DataFrame, names: Sequence[str], cfg: ClusterConfig =
         model = km.fit_kmeans(features, names, cfg.k, cfg.random_state, cfg.max_iter, cfg.use_cosine)
         labels = model.labels.select("title_id", "cluster")
     else:
-        dense = _unit_dense(features, names)
+        dense = _dense(features, names, cfg.use_cosine)
         clusters, members = wd.identical_groups(dense, "tid", "vec")
         cut = wd.ward(clusters, members, cfg.k)
         labels = cut.select(F.lpad(F.lower(F.conv(F.col("member").cast("string"), 10, 16)), 12, "0").alias("title_id"), "cluster")

@@ -1,4 +1,4 @@
-"""K-means over unit-length 0/1 feature rows.
+"""K-means over 0/1 feature rows, scaled to unit length unless asked otherwise.
 
 Two fitters share one Lloyd step:
 
@@ -29,7 +29,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,15 +54,18 @@ class KMeansResult:
         return spark.createDataFrame(rows, "cluster int, feature string, weight double")
 
 
-def unit_rows(features: DataFrame, names: Sequence[str]) -> DataFrame:
-    """(title_id, idx, a, w): feature positions, set size and coordinate."""
+def unit_rows(features: DataFrame, names: Sequence[str], unit: bool = True) -> DataFrame:
+    """(title_id, idx, a, w, sq): feature positions, set size, coordinate and
+    squared length. Without `unit`, rows keep their coordinates of 1."""
     indexed = with_indices(features, names)
-    a = F.size("idx")
+    a = F.coalesce(F.size("idx"), F.lit(0))
+    w, sq = (F.lit(1.0) / F.sqrt(a.cast("double")), F.lit(1.0)) if unit else (F.lit(1.0), a.cast("double"))
     return indexed.select(
         "title_id",
         "idx",
         a.cast("int").alias("a"),
-        F.when(a > 0, F.lit(1.0) / F.sqrt(a.cast("double"))).otherwise(F.lit(0.0)).alias("w"),
+        F.when(a > 0, w).otherwise(F.lit(0.0)).alias("w"),
+        F.when(a > 0, sq).otherwise(F.lit(0.0)).alias("sq"),
     )
 
 
@@ -74,23 +77,27 @@ TIE_TOLERANCE = 1e-12
 _PARTIAL = "cluster int, a int, f int, n long"
 
 
-def _nearest(pdf, centres: np.ndarray, n_features: int):
+def _positions(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Row number and feature position of every active feature of a batch."""
+    idx = batch.column("idx")
+    sizes = idx.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+    return np.repeat(np.arange(len(idx)), sizes), idx.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+
+
+def _nearest(batch: pa.RecordBatch, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Nearest centre (ties to the lower number) and squared distance of a
-    batch of unit 0/1 rows given as feature positions."""
-    m = np.zeros((len(pdf), n_features))
-    a = pdf["a"].to_numpy()
-    w = pdf["w"].to_numpy()
-    for r, idx in enumerate(pdf["idx"]):
-        if idx is not None and len(idx):
-            m[r, np.asarray(idx, dtype=np.int64)] = w[r]
-    xx = (a > 0).astype(np.float64)
+    batch of 0/1 rows given as feature positions."""
+    row, feature = _positions(batch)
+    m = np.zeros((batch.num_rows, centres.shape[1]))
+    m[row, feature] = batch.column("w").to_numpy()[row]
+    xx = batch.column("sq").to_numpy()
     cc = (centres * centres).sum(axis=1)
     d = xx[:, None] - 2.0 * (m @ centres.T) + cc[None, :]
     # Distances equal in exact arithmetic can differ in the last bits here;
     # within TIE_TOLERANCE they count as a tie and go to the lower number.
     near = d <= d.min(axis=1, keepdims=True) + TIE_TOLERANCE
     j = near.argmax(axis=1)
-    return j, d[np.arange(len(pdf)), j], a
+    return j, d[np.arange(len(j)), j]
 
 
 def assign(rows: DataFrame, centres: Sequence[Sequence[float]]) -> DataFrame:
@@ -102,50 +109,45 @@ def assign(rows: DataFrame, centres: Sequence[Sequence[float]]) -> DataFrame:
     if not centres:
         raise ValueError("k-means needs at least one centre")
     c = np.asarray(centres, dtype=np.float64)
-    d = c.shape[1]
     ship_package(rows.sparkSession)
 
     def run(batches):
-        for pdf in batches:
-            j, dist, _ = _nearest(pdf, c, d)
-            yield pd.DataFrame({"title_id": pdf["title_id"], "cluster": j.astype(np.int32), "sq_dist": dist})
+        for batch in batches:
+            j, dist = _nearest(batch, c)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("title_id"), pa.array(j.astype(np.int32)), pa.array(dist)], names=["title_id", "cluster", "sq_dist"]
+            )
 
-    return rows.mapInPandas(run, _ASSIGNED)
+    return rows.mapInArrow(run, _ASSIGNED)
 
 
 def _partial_counts(rows: DataFrame, centres: Sequence[Sequence[float]]) -> DataFrame:
-    """Per task, counts of (cluster, set size, feature) of the assigned rows;
+    """Per batch, counts of (cluster, set size, feature) of the assigned rows;
     feature -1 counts the rows themselves."""
     c = np.asarray(centres, dtype=np.float64)
-    d = c.shape[1]
+    base = c.shape[1] + 1
     ship_package(rows.sparkSession)
 
     def run(batches):
-        acc: dict[tuple[int, int, int], int] = {}
-        for pdf in batches:
-            j, _, a = _nearest(pdf, c, d)
-            for jj, aa, idx in zip(j.tolist(), a.tolist(), pdf["idx"]):
-                key = (jj, aa, -1)
-                acc[key] = acc.get(key, 0) + 1
-                if idx is not None:
-                    for f in idx:
-                        key = (jj, aa, int(f))
-                        acc[key] = acc.get(key, 0) + 1
-        if acc:
-            keys = list(acc)
-            yield pd.DataFrame(
-                {
-                    "cluster": np.array([t[0] for t in keys], dtype=np.int32),
-                    "a": np.array([t[1] for t in keys], dtype=np.int32),
-                    "f": np.array([t[2] for t in keys], dtype=np.int32),
-                    "n": np.array([acc[t] for t in keys], dtype=np.int64),
-                }
+        for batch in batches:
+            row, feature = _positions(batch)
+            own = (_nearest(batch, c)[0] * base + batch.column("a").to_numpy()) * base
+            code, n = np.unique(np.concatenate([own, own[row] + feature + 1]), return_counts=True)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array((code // base**2).astype(np.int32)),
+                    pa.array((code // base % base).astype(np.int32)),
+                    pa.array((code % base - 1).astype(np.int32)),
+                    pa.array(n.astype(np.int64)),
+                ],
+                names=["cluster", "a", "f", "n"],
             )
 
-    return rows.mapInPandas(run, _PARTIAL)
+    return rows.mapInArrow(run, _PARTIAL)
 
 
-def centre_update(rows: DataFrame, old: Sequence[Sequence[float]], n_features: int) -> tuple[list[list[float]], list[int]]:
+def centre_update(rows: DataFrame, old: Sequence[Sequence[float]], n_features: int,
+                  unit: bool = True) -> tuple[list[list[float]], list[int]]:
     """One Lloyd step: assign rows to `old` and return the means of the
     assigned rows; a centre without rows keeps its value."""
     k = len(old)
@@ -159,7 +161,7 @@ def centre_update(rows: DataFrame, old: Sequence[Sequence[float]], n_features: i
         if f == -1:
             sizes[j] += n
         elif a > 0:
-            terms.setdefault((j, f), []).append(n * (1.0 / math.sqrt(a)))
+            terms.setdefault((j, f), []).append(n * _coordinate(a, unit))
     new = []
     for j in range(k):
         if sizes[j] == 0:
@@ -174,10 +176,14 @@ def centre_update(rows: DataFrame, old: Sequence[Sequence[float]], n_features: i
     return new, sizes
 
 
-def _set_to_unit(idx: Sequence[int], n_features: int) -> list[float]:
+def _coordinate(size: int, unit: bool) -> float:
+    return 1.0 / math.sqrt(size) if unit else 1.0
+
+
+def _set_to_row(idx: Sequence[int], n_features: int, unit: bool = True) -> list[float]:
     v = [0.0] * n_features
     if idx:
-        w = 1.0 / math.sqrt(len(idx))
+        w = _coordinate(len(idx), unit)
         for i in idx:
             v[i] = w
     return v
@@ -198,14 +204,14 @@ def fit_kmeans_reproducible(features: DataFrame, names: Sequence[str], k: int =
     """Seeded-hash initialisation and exactly `steps` Lloyd steps."""
     d = len(names)
     rows = unit_rows(features, names).persist(StorageLevel.MEMORY_AND_DISK)
-    centres = [_set_to_unit(s, d) for s in seeded_initial_sets(rows, k, seed)]
+    centres = [_set_to_row(s, d) for s in seeded_initial_sets(rows, k, seed)]
     for _ in range(steps):
         centres, _sizes = centre_update(rows, centres, d)
     labels = assign(rows, centres)
     return KMeansResult(labels=labels, centres=centres, names=list(names), steps=steps)
 
 
-def _reseed_empty(rows: DataFrame, centres, sizes, d: int):
+def _reseed_empty(rows: DataFrame, centres, sizes, d: int, unit: bool):
     """Give each empty cluster the row farthest from its own centre."""
     empty = [j for j, n in enumerate(sizes) if n == 0]
     if not empty:
@@ -214,26 +220,26 @@ def _reseed_empty(rows: DataFrame, centres, sizes, d: int):
     picked = far.join(rows.select("title_id", "idx"), "title_id").orderBy(F.desc("sq_dist"), F.asc("title_id")).collect()
     centres = [list(c) for c in centres]
     for j, r in zip(empty, picked):
-        centres[j] = _set_to_unit(list(r["idx"]), d)
+        centres[j] = _set_to_row(list(r["idx"]), d, unit)
     return centres, True
 
 
 def fit_kmeans(features: DataFrame, names: Sequence[str], k: int = 12, seed: int = 42, max_iter: int = 300,
-               use_cosine: bool = True, polish_steps: int = 100) -> KMeansResult:
+               use_cosine: bool = True, polish_steps: int = 1000) -> KMeansResult:
     """Seeded Euclidean k-means with MLlib, polished to convergence.
 
     With `use_cosine` (the default) rows are scaled to unit length first, so
-    Euclidean k-means on them groups titles by cosine similarity.
+    Euclidean k-means on them groups titles by cosine similarity; otherwise
+    the 0/1 rows are used as they are. Raises if the centres still move after
+    `polish_steps` steps.
     """
     from pyspark.ml.clustering import KMeans
 
     from marquee.operators.vectors import set_vectors
 
-    if not use_cosine:
-        raise NotImplementedError("k-means on raw 0/1 rows is not offered; use unit rows")
     d = len(names)
-    rows = unit_rows(features, names).persist(StorageLevel.MEMORY_AND_DISK)
-    vec = set_vectors(features, names, unit=True).select("features").persist(StorageLevel.MEMORY_AND_DISK)
+    rows = unit_rows(features, names, use_cosine).persist(StorageLevel.MEMORY_AND_DISK)
+    vec = set_vectors(features, names, unit=use_cosine).select("features").persist(StorageLevel.MEMORY_AND_DISK)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=1e-9, initMode="k-means||").fit(vec)
     centres = [list(map(float, c)) for c in model.clusterCenters()]
     vec.unpersist()
@@ -242,17 +248,19 @@ def fit_kmeans(features: DataFrame, names: Sequence[str], k: int = 12, seed: int
         for s in seeded_initial_sets(rows, k, seed):
             if len(centres) >= k:
                 break
-            u = _set_to_unit(s, d)
+            u = _set_to_row(s, d, use_cosine)
             if u not in centres:
                 centres.append(u)
     steps = 0
     while steps < polish_steps:
-        new, sizes = centre_update(rows, centres, d)
+        new, sizes = centre_update(rows, centres, d, use_cosine)
         steps += 1
-        new, reseeded = _reseed_empty(rows, new, sizes, d)
+        new, reseeded = _reseed_empty(rows, new, sizes, d, use_cosine)
         if not reseeded and new == centres:
             break
         centres = new
+    else:
+        raise RuntimeError(f"k-means did not settle in {polish_steps} steps")
     labels = assign(rows, centres)
     return KMeansResult(labels=labels, centres=centres, names=list(names), steps=steps)
 

@@ -14,6 +14,8 @@ from marquee.operators.encoders import with_indices
 from marquee.operators.silhouette import dense_silhouette, seeded_sample as sample_ids, set_silhouette
 from marquee.operators.vectors import l2_normalize_arrays
 from marquee.plans.inputs import CoreInputs, core_inputs
+from marquee.runtime import scratch_path
+from marquee.sources import storage
 from marquee.sources.exports import read_table
 
 
@@ -28,6 +30,16 @@ def kmeans(spark: SparkSession, tables_dir: str, cfg: ClusterConfig = ClusterCon
     return res.labels.select("title_id", "cluster")
 
 
+def kmeans_raw_rows(spark: SparkSession, tables_dir: str, out_dir: str | None = None, k: int = 12, seed: int = 42) -> DataFrame:
+    """(title_id, cluster): seeded k-means on core feature rows that are not
+    scaled, stored as a label table and read back."""
+    out = out_dir or scratch_path(spark, "raw-labels")
+    inp = core_inputs(spark, tables_dir)
+    res = km.fit_kmeans(inp.features, inp.space.names, k, seed, use_cosine=False)
+    storage.save_labels(res.labels.select("title_id", "cluster"), out, storage.labels_name(k))
+    return storage.load_labels(spark, out, storage.labels_name(k))
+
+
 def kmeans_reproducible(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(title_id, cluster): the fully specified, partition-independent k-means."""
     return _reproducible(core_inputs(spark, tables_dir)).labels.select("title_id", "cluster")

@@ -8,11 +8,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from marquee.operators.encoders import with_indices
 from marquee.operators.kmeans import assign, centre_update, fit_kmeans, fit_kmeans_reproducible, unit_rows
 from marquee.operators.profiling import numeric_summary
 from marquee.operators.silhouette import dense_silhouette
 from marquee.operators.similarity import blocked_dense_cosine_topk
 from marquee.operators.vectors import l2_normalize_arrays
+from marquee.plans import cluster_jobs
 from marquee.plans.inputs import core_inputs
 
 
@@ -58,6 +60,22 @@ def test_kmeans_is_converged(spark, sf0001):
     assert check.where(F.col("cluster") != F.col("own")).count() == 0
 
 
+def test_kmeans_on_raw_rows_is_converged(spark, sf0001):
+    inp = core_inputs(spark, sf0001)
+    names = inp.space.names
+    own = {r["title_id"]: r["cluster"] for r in cluster_jobs.kmeans_raw_rows(spark, sf0001).collect()}
+    sets = {r["title_id"]: r["idx"] for r in with_indices(inp.features, names).select("title_id", "idx").collect()}
+    ids = sorted(sets)
+    x = np.zeros((len(ids), len(names)))
+    for i, t in enumerate(ids):
+        x[i, sets[t]] = 1.0
+    label = np.array([own[t] for t in ids])
+    assert set(label) == set(range(12)) and len(own) == len(ids)
+    centres = np.stack([x[label == j].mean(axis=0) for j in range(12)])
+    dist = ((x[:, None, :] - centres[None]) ** 2).sum(axis=2)
+    assert (dist[np.arange(len(ids)), label] <= dist.min(axis=1) + 1e-6).all()
+
+
 def test_reproducible_kmeans_ignores_partitioning(spark, sf0001):
     inp = core_inputs(spark, sf0001)
     names = inp.space.names
