@@ -273,6 +273,41 @@ def cluster_cost(result: KMeansResult) -> DataFrame:
     )
 
 
+def label_rows(features: DataFrame, names: Sequence[str], known: DataFrame, max_centres: int = 10_000) -> DataFrame:
+    """(title_id, cluster, distance, is_new): a label for every feature row.
+
+    `known` has (title_id, cluster). Rows found there keep their cluster; a
+    cluster's centre is the mean of their unit rows. Every other row is new and
+    gets the nearest centre's cluster, ties to the lowest number. Without any
+    known row, clusters and distances are null.
+    """
+    rows = unit_rows(features, names).join(known, "title_id", "left").persist(StorageLevel.MEMORY_AND_DISK)
+    labelled = rows.where(F.col("cluster").isNotNull())
+    sizes = {r["cluster"]: r["count"] for r in collect_bounded(labelled.groupBy("cluster").count(), max_centres, "centres")}
+    if not sizes:
+        return rows.select("title_id", "cluster", F.lit(None).cast("double").alias("distance"), F.lit(True).alias("is_new"))
+    # Rows of equal size have equal coordinates, so integer counts give exact sums.
+    counts = labelled.select("cluster", "a", F.explode("idx").alias("f")).groupBy("cluster", "a", "f").count()
+    order = sorted(sizes)
+    terms: dict[tuple[int, int], list[float]] = {}
+    for r in collect_bounded(counts, len(order) * (len(names) + 1) ** 2, "centre counts"):
+        terms.setdefault((r["cluster"], r["f"]), []).append(r["count"] * _coordinate(r["a"], True))
+    centres = [[math.fsum(terms.get((c, f), [])) / sizes[c] for f in range(len(names))] for c in order]
+    numbers = F.array(*[F.lit(c) for c in order])
+    nearest = assign(rows.where(F.col("cluster").isNull()).select("title_id", "idx", "a", "w", "sq"), centres)
+    new = nearest.select("title_id", F.element_at(numbers, F.col("cluster") + 1).alias("_nearest"))
+    every = rows.join(new, "title_id", "left").withColumn("is_new", F.col("cluster").isNull())
+    every = every.withColumn("cluster", F.coalesce("cluster", "_nearest"))
+    table = features.sparkSession.createDataFrame(
+        [(c, v, math.fsum(x * x for x in v)) for c, v in zip(order, centres, strict=True)], "cluster int, _centre array<double>, _cc double"
+    )
+    dot = F.aggregate("idx", F.lit(0.0), lambda total, i: total + F.element_at("_centre", i + 1)) * F.col("w")
+    distance = F.sqrt(F.greatest(F.col("sq") - 2 * dot + F.col("_cc"), F.lit(0.0)))
+    return every.join(F.broadcast(table), "cluster").select(
+        "title_id", "cluster", F.when(distance < 1e-6, 0.0).otherwise(distance).alias("distance"), "is_new"
+    )
+
+
 def dense_centres(vectors: DataFrame, vec_col: str, label_col: str, max_centres: int = 10_000) -> list[tuple[int, list[float]]]:
     """(label, mean vector) of each distinct non-null label."""
     exploded = vectors.where(F.col(label_col).isNotNull()).select(

@@ -6,7 +6,7 @@ paired with feature rows by position.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 REPORT_COLUMNS = ("title_id", "title", "platform", "type", "release_year", "cluster")
@@ -61,3 +61,28 @@ def require_alignment(features: DataFrame, labels: DataFrame) -> None:
         n = missing.count()
         ids = ", ".join(r["title_id"] for r in sample)
         raise LabelAlignmentError(f"{n} feature rows have no cluster label, e.g. {ids}")
+
+
+def label_agreement(left: DataFrame, right: DataFrame) -> DataFrame:
+    """One row: titles with both labels, the clusters on either side, and the
+    adjusted Rand index (1 for equal groupings, about 0 for unrelated ones,
+    null for fewer than two titles). Both inputs are (title_id, cluster)."""
+    both = left.select("title_id", F.col("cluster").alias("a")).join(right.select("title_id", F.col("cluster").alias("b")), "title_id")
+    cells = both.groupBy("a", "b").agg(F.count("*").alias("n"))
+
+    def pairs(n: Column) -> Column:
+        return n.cast("double") * (n - 1) / 2
+
+    # Totals per left cluster, per right cluster and per cell, from the few cells.
+    sides = cells.groupingSets([["a"], ["b"], ["a", "b"]], "a", "b").agg(F.sum("n").alias("n"), F.grouping_id().alias("side"))
+    per_side = [F.coalesce(F.sum(F.when(F.col("side") == s, pairs(F.col("n")))), F.lit(0.0)).alias(c) for s, c in ((1, "_a"), (2, "_b"), (0, "_i"))]
+    totals = sides.agg(
+        F.coalesce(F.sum(F.when(F.col("side") == 0, F.col("n"))), F.lit(0)).alias("n_titles"),
+        F.count(F.when(F.col("side") == 1, 1)).cast("int").alias("n_prior"),
+        F.count(F.when(F.col("side") == 2, 1)).cast("int").alias("n_fresh"),
+        *per_side,
+    )
+    expected = F.col("_a") * F.col("_b") / F.nullif(pairs(F.col("n_titles")), F.lit(0.0))
+    divisor = (F.col("_a") + F.col("_b")) / 2 - expected
+    index = F.when(F.col("n_titles") < 2, None).when(divisor == 0, 1.0).otherwise((F.col("_i") - expected) / F.nullif(divisor, F.lit(0.0)))
+    return totals.select("n_titles", "n_prior", "n_fresh", index.alias("adjusted_rand_index"))
