@@ -319,9 +319,11 @@ def dense_centres(vectors: DataFrame, vec_col: str, label_col: str, max_centres:
     return [(r["label"], [float(x["m"]) for x in r["c"]]) for r in rows]
 
 
-def assign_dense(vectors: DataFrame, vec_col: str, centres: Sequence[tuple[int, Sequence[float]]]) -> DataFrame:
+def assign_dense(vectors: DataFrame, vec_col: str, centres: Sequence[tuple[int, Sequence[float]]],
+                 tolerance: float = 0.0) -> DataFrame:
     """Add `cluster` (label of the nearest centre, ties to the smallest label)
-    and `distance` (Euclidean distance to it); a null vector gets neither."""
+    and `distance` (Euclidean distance to it); a null vector gets neither.
+    Distances within `tolerance` of the least count as ties."""
     ordered = sorted(centres, key=lambda t: t[0])
     dists = []
     for _, c in ordered:
@@ -332,7 +334,32 @@ def assign_dense(vectors: DataFrame, vec_col: str, centres: Sequence[tuple[int,
     d = F.array(*dists)
     tmp = vectors.withColumn("_d", d)
     pos = F.array_position(F.col("_d"), F.array_min("_d"))
+    if tolerance:
+        least = F.sqrt(F.array_min("_d")) + tolerance
+        pos = F.array_position(F.transform("_d", lambda x: F.sqrt(x) <= least), True)
     present = F.col(vec_col).isNotNull()
     return tmp.withColumn("cluster", F.when(present, F.element_at(labels, pos.cast("int")).cast("int"))).withColumn(
         "distance", F.when(present, F.sqrt(F.array_min("_d")))
     ).drop("_d")
+
+
+def fit_dense_reproducible(vectors: DataFrame, id_col: str, vec_col: str, k: int = 12, seed: int = 42, steps: int = 20) -> DataFrame:
+    """(id, cluster): the reproducible k-means over dense vectors. It starts at
+    the k distinct vectors whose smallest ids have the smallest seeded hashes
+    and takes `steps` steps; a centre without rows keeps its place."""
+    rows = vectors.select(id_col, vec_col).persist(StorageLevel.MEMORY_AND_DISK)
+    first = rows.groupBy(vec_col).agg(F.min(id_col).alias("rep"))
+    first = first.withColumn("h", seeded_hash(seed, F.col("rep").cast("string"))).orderBy("h", "rep").limit(k)
+    centres = {j: [float(x) for x in r[vec_col]] for j, r in enumerate(first.collect())}
+    for _ in range(steps):
+        labelled = assign_dense(rows, vec_col, list(centres.items()), tolerance=1e-9)
+        centres |= dict(dense_centres(labelled, vec_col, "cluster", k))
+    return assign_dense(rows, vec_col, list(centres.items()), tolerance=1e-9).select(id_col, "cluster")
+
+
+def dense_cost(vectors: DataFrame, vec_col: str, cluster_col: str) -> DataFrame:
+    """(cluster, n, sse): rows of each cluster and their squared error about its mean."""
+    parts = vectors.select(F.col(cluster_col).alias("cluster"), F.posexplode(vec_col).alias("_pos", "_v"))
+    per_place = parts.groupBy("cluster", "_pos").agg(F.count("*").alias("n"), F.var_pop("_v").alias("_var"))
+    sse = F.sum(F.col("n") * F.col("_var"))
+    return per_place.groupBy("cluster").agg(F.max("n").alias("n"), F.when(sse < 1e-9, 0.0).otherwise(sse).alias("sse"))

@@ -14,7 +14,8 @@ from marquee.operators.encoders import with_indices
 from marquee.operators.silhouette import dense_silhouette, seeded_sample as sample_ids, set_silhouette
 from marquee.operators.vectors import l2_normalize_arrays
 from marquee.plans.inputs import CoreInputs, core_inputs
-from marquee.runtime import scratch_path
+from marquee.plans.similarity_jobs import knn_join_dense
+from marquee.runtime import checkpoint, scratch_path
 from marquee.sources import storage
 from marquee.sources.exports import read_table
 
@@ -97,19 +98,53 @@ def silhouette_reproducible(spark: SparkSession, tables_dir: str, cfg: ClusterCo
     return set_silhouette(sample, len(inp.space.names), cfg.sample_size)
 
 
-def silhouette_dense(spark: SparkSession, tables_dir: str, cfg: ClusterConfig = ClusterConfig()) -> DataFrame:
-    """Mean silhouette of the embeddings' own labels, Euclidean distance.
-
-    Rows without a label or without a vector cannot be scored and are left out.
-    """
+def scored_vectors(spark: SparkSession, tables_dir: str, cfg: ClusterConfig = ClusterConfig()) -> DataFrame:
+    """The embeddings in the seeded silhouette sample. Rows without a label or
+    without a vector cannot be scored and are left out before sampling."""
     emb = read_table(spark, tables_dir, "embeddings").where(F.col("label").isNotNull() & F.col("embedding").isNotNull())
-    picked = sample_ids(emb.select("vec_id"), "vec_id", cfg.sample_size, cfg.random_state)
-    sample = emb.join(picked, "vec_id").select(
+    return emb.join(sample_ids(emb.select("vec_id"), "vec_id", cfg.sample_size, cfg.random_state), "vec_id")
+
+
+def silhouette_dense(spark: SparkSession, tables_dir: str, cfg: ClusterConfig = ClusterConfig()) -> DataFrame:
+    """Mean silhouette of the embeddings' own labels, Euclidean distance."""
+    sample = scored_vectors(spark, tables_dir, cfg).select(
         F.col("label").alias("cluster"), F.col("embedding").cast("array<double>").alias("vec")
     )
     return dense_silhouette(sample, cfg.sample_size)
 
 
+def null_vector_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What normalising, cluster assignment, the neighbour join and the
+    silhouette make of every vector, null ones included."""
+    norms = _unit_embeddings(spark, tables_dir).select("vec_id", "norm")
+    near = checkpoint(knn_join_dense(spark, tables_dir))
+    own = near.groupBy("vec_id").agg(F.count("*").alias("_own"))
+    named = near.groupBy(F.col("neighbor_vec_id").alias("vec_id")).agg(F.count("*").alias("_named"))
+    scored = scored_vectors(spark, tables_dir).select("vec_id", F.lit(True).alias("_scored"))
+    every = norms.join(assign_clusters(spark, tables_dir), "vec_id")
+    for part in (own, named, scored):
+        every = every.join(part, "vec_id", "left")
+    return every.select(
+        "vec_id", "norm", "cluster", "distance",
+        F.coalesce("_own", F.lit(0)).alias("n_neighbors"), F.coalesce("_named", F.lit(0)).alias("n_named"),
+        F.coalesce("_scored", F.lit(False)).alias("scored"),
+    )
+
+
+def cluster_count_sweep(spark: SparkSession, tables_dir: str, ks: tuple[int, ...] = (4, 8, 12, 16, 20)) -> DataFrame:
+    """(k, n_clusters, cost, silhouette) of the reproducible k-means for each
+    number of clusters, to choose one before a full run."""
+    inp = core_inputs(spark, tables_dir)
+    rows = []
+    for k in ks:
+        cfg = ClusterConfig(k=k)
+        labels = checkpoint(_reproducible(inp, cfg).labels)
+        used, cost = labels.agg(F.countDistinct("cluster"), F.sum(F.greatest("sq_dist", F.lit(0.0)))).first()
+        score = set_silhouette(_set_sample(inp, labels, cfg), len(inp.space.names), cfg.sample_size).first()
+        rows.append((k, used, cost if cost and cost >= 1e-9 else 0.0, score["silhouette"]))
+    return spark.createDataFrame(rows, "k int, n_clusters int, cost double, silhouette double")
+
+
 def run_summary_reproducible(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top twelve features per reproducible k-means cluster."""
     inp = core_inputs(spark, tables_dir)

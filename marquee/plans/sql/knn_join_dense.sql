@@ -1,6 +1,6 @@
 WITH v AS (
     SELECT vec_id, CAST(embedding AS DOUBLE[]) AS e, sqrt(list_sum(list_transform(CAST(embedding AS DOUBLE[]), lambda x: x * x))) AS norm
-    FROM embeddings
+    FROM embeddings WHERE embedding IS NOT NULL
 ),
 pairs AS (
     SELECT x.vec_id, y.vec_id AS neighbor_vec_id,
