@@ -90,6 +90,18 @@ def test_passages_go_but_for_their_first_occurrence(docs):
     assert left[9] == _texts(docs)[9]
 
 
+def test_repeats_behind_edited_versions_are_found(spark):
+    """Made-up passages: five versions too different from each other, then two equal copies."""
+    rng, rows = random.Random(9), []
+    passages_of = [_words(rng, 60) for _ in range(20)]
+    for version in range(7):
+        for n, base in enumerate(passages_of):
+            own = [f"edit{version}x{n}x{i}" if version < 5 and i % 20 == 3 * version + 4 else w for i, w in enumerate(base)]
+            rows.append((len(rows), " ".join(_words(rng, 30) + own + _words(rng, 30))))
+    found = passages.near_duplicate_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["source_id"]) for r in found} == {(120 + n, 100 + n) for n in range(20)}
+
+
 def test_long_matches_equal_brute_force(docs):
     found = {r["doc_id"]: r for r in long_matches.remove_repeats(docs).collect()}
     data = {i: t.encode() for i, t in _texts(docs).items()}
