@@ -24,9 +24,14 @@ def _recount(docs: DataFrame) -> DataFrame:
 
 
 def with_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents whose text has a language; null texts and texts without letters go."""
+    """Documents whose text has a language; null texts and texts without letters go.
+
+    Without any labelled document no language is known, and all texts with letters stay.
+    """
     found = language.identify_languages(docs, language.fit_languages(docs))
-    return docs.join(found.where(F.col("lang_pred") == language.UNKNOWN).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    unknown = found.where(F.col("lang_pred") == language.UNKNOWN).select(F.col("doc_id").alias("_id"))
+    letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    return docs.join(unknown, (F.col("doc_id") == F.col("_id")) & ~letters, "left_anti")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from marquee.llm import katz, language, long_matches, mixing, near_texts, packing, passages, texts, token_counts
 
 SCHEMA = "doc_id long, text string, lang string, source string, size long, class_id string"
@@ -153,6 +154,13 @@ def test_texts_without_letters_have_no_language(docs):
     assert {i for i, value in found.items() if value == "und"} == {3, 4, 5}
 
 
+def test_unlabelled_documents_stay(spark, docs):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.with_language(spark, unlabelled, "")
+    assert kept.columns == docs.columns
+    assert set(_texts(docs)) - set(_texts(kept)) == {3, 4, 5}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     config = token_counts.tokenizer_file("word_bpe_49k.json")
