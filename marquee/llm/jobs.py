@@ -6,10 +6,13 @@ tables and reduce the results to the columns that reports and checks need.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import katz, language, long_matches, mixing, near_texts, near_vectors, neighbours, packing, passages, token_counts
+from marquee.llm import katz, language, licences, long_matches, mixing, near_texts, near_vectors, neighbours, packing, passages, token_counts, vector_codes
+from marquee.runtime import broadcast_if_small
 from marquee.sources.exports import read_table
 
 
@@ -81,3 +84,32 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return katz.score_texts(pairs, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )
+
+
+def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Codes of eight parts for every vector, with the error of each label and a
+    checksum of the codebooks."""
+    codes, codebooks = vector_codes.compress(read_table(spark, tables_dir, "embeddings"))
+    by_label = codes.groupBy(F.col("label").alias("own")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.reshape(-1).tolist())).encode()).hexdigest()
+    return codes.join(broadcast_if_small(by_label), F.col("label").eqNullSafe(F.col("own"))).select(
+        "vec_id",
+        F.array_join(F.transform("code", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "").alias("code"),
+        "error",
+        "label_error",
+        F.lit(digest).alias("codebooks_sha256"),
+    )
+
+
+def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence phrases and notices of every document."""
+    return licences.find_licences(read_table(spark, tables_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.col("n_places").alias("n_base"),
+        "first_word",
+        "last_word",
+        F.array_join("phrase_labels", ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
