@@ -36,14 +36,20 @@ NOTICES = [
     ("redistribution and use in source and binary forms with or without modification are permitted provided that", "bsd"),
 ]
 
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+# The one letter beyond ASCII that has a small letter within, and another one.
+KELVIN, ANGSTROM = "\u212a", "\u212b"
 # Everything in ASCII but digits and small letters separates words.
 GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
+def lowered(text: str) -> Column:
+    """A text whose ASCII words are those with A-Z in lower case; null is empty."""
+    return F.lower(F.replace(F.coalesce(F.col(text), F.lit("")), F.lit(KELVIN), F.lit(ANGSTROM)))
+
+
 def spaced_words(text: str) -> Column:
-    """The words of a text in lower case (A-Z only), each between two blanks of its own."""
-    words = F.trim(F.regexp_replace(F.translate(F.coalesce(F.col(text), F.lit("")), UPPER, LOWER), GAP, "  "))
+    """The words of a text in lower case, each between two blanks of its own."""
+    words = F.trim(F.regexp_replace(lowered(text), GAP, "  "))
     return F.when(words == "", "").otherwise(F.concat(F.lit(" "), words, F.lit(" ")))
 
 
@@ -81,7 +87,7 @@ def _ranked_words(texts: DataFrame, notices: list[tuple[str, str]]) -> list[str]
     """All words of the notices, those in the fewest documents first."""
     words = sorted({word for notice, _ in notices for word in notice.split()})
     known = F.array(*[F.lit(word) for word in words])
-    found = texts.select(F.explode(F.array_intersect(F.split("spaced", " +"), known)).alias("word"))
+    found = texts.select(F.explode(F.array_intersect(F.split("lowered", GAP), known)).alias("word"))
     # At most one row for each word of the notices.
     count = {r["word"]: r["count"] for r in found.groupBy("word").count().collect()}
     return sorted(words, key=lambda word: (count.get(word, 0), word))
@@ -100,8 +106,9 @@ def _prefix_index(texts: DataFrame, notices: list[tuple[str, str]], rank: dict[s
 
 
 def notice_blocks(texts: DataFrame, notices: list[tuple[str, str]], share: float) -> DataFrame:
-    """`doc_id`, `label` and `share` for all blocks of `spaced` and notices of which
+    """`doc_id`, `label` and `share` for all blocks of the texts and notices of which
     the block has at least `share` of the different words; pairs may repeat.
+    `texts` has each text `lowered` and as `spaced` words.
 
     A block has 2n words and begins at every n-th word, n being the length of the
     longest notice, so any n words in a row lie whole in some block.
@@ -134,7 +141,7 @@ def find_licences(docs: DataFrame, phrases: dict[str, str] | None = None, notice
     if none reaches `share`. Rows with one `doc_id` share the labels of notices.
     An empty table gives an empty table.
     """
-    texts = docs.select("doc_id", spaced_words("text").alias("spaced"))
+    texts = docs.select("doc_id", lowered("text").alias("lowered"), spaced_words("text").alias("spaced"))
     exact = phrase_places(texts, PHRASES if phrases is None else phrases)
     found = notice_blocks(texts, NOTICES if notices is None else notices, share)
     per_text = found.groupBy("doc_id").agg(F.collect_set("label").alias("notice_labels"), F.max("share").alias("share"))

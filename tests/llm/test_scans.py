@@ -106,7 +106,7 @@ def _plain_licences(text, share):
 
 
 def test_licences_equal_plain_search(spark):
-    rng, rows = random.Random(3), [None, "", "...", "CC BY-NC cc by/nc", "Ünder the MIT license", "under the MIT-License!" * 2000]
+    rng, rows = random.Random(3), [None, "", "...", "CC BY-NC cc by/nc", "Ünder the MIT license", "K Å İ \u212a under the MİT license", "under the MIT-License!" * 2000]
     vocabulary = [*"the of mit license under by nc cc 2 0 4 version É".split(), *(word for notice, _ in NOTICES for word in notice.split())]
     for _ in range(300):
         before, after = (" ".join(rng.choices(vocabulary, k=rng.randint(0, 60))) for _ in range(2))
