@@ -90,10 +90,14 @@ class TextSlice:
 
     def prefix(self, values: np.ndarray) -> np.ndarray:
         """Sums that give any substring's hash by `hashes`; `values` maps bytes to numbers."""
-        power = _powers(_round_up(len(self.data)), _BASE)[: len(self.data)]
-        out = np.zeros(len(self.data) + 1, dtype=np.uint64)
-        np.cumsum(values[self.data] * power, out=out[1:])
-        return out
+        return running(values[self.data])
+
+
+def running(values: np.ndarray) -> np.ndarray:
+    """Sums that give the hash of any run of 64-bit values by `hashes`."""
+    out = np.zeros(len(values) + 1, dtype=np.uint64)
+    np.cumsum(values * _powers(_round_up(len(values)), _BASE)[: len(values)], out=out[1:])
+    return out
 
 
 def hashes(prefix: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
