@@ -63,15 +63,16 @@ def fit_languages(labelled: DataFrame, per_language: int = 1000, entries: int =
     """Learn from a sample of at most `per_language` documents per language.
 
     `labelled` needs `doc_id`, `text` and `lang`; rows without text or language
-    are ignored. The sample is the same for equal inputs. The model keeps the
+    are ignored, as are other columns. The sample is the same for equal inputs,
+    and copies of a text have no more than their share of it. The model keeps the
     `entries` most frequent words and n-grams of each length per language, so
     its size depends on these two parameters and the number of languages only.
     """
     ship_package(labelled.sparkSession)
-    usable = labelled.where("text is not null and lang is not null")
+    usable = labelled.select("doc_id", "text", "lang").where("text is not null and lang is not null")
     order = Window.partitionBy("lang").orderBy("_order", "doc_id")
     sample = (
-        usable.select("doc_id", "lang", F.xxhash64("text").alias("_order"))
+        usable.select("doc_id", "lang", F.xxhash64("doc_id").alias("_order"))
         .withColumn("_rank", F.row_number().over(order))
         .where(F.col("_rank") <= per_language)
         .select(F.col("doc_id").alias("_id"))
@@ -153,7 +154,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     `docs` needs `doc_id` and `text`; no other column is read. Returns one row
     per input row: `doc_id`, `lang_pred` and `score`, the winner's probability
     among the model's languages. A null text, a text without any letter, and
-    every text if the model knows no language get `und` and 0.
+    every text if the model knows no language get `und` and 0. Of equally likely
+    languages, the first by name wins.
     """
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)

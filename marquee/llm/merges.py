@@ -8,11 +8,15 @@ number of rounds is that of the longest merge chain, not of the sequences.
 
 from __future__ import annotations
 
+import heapq
 import json
+from functools import cached_property
 
 import numpy as np
 
 _NONE = np.int64(1) << 40
+# Longer sequences would keep all others waiting; they merge one by one.
+LONG = 1000
 
 
 def byte_characters() -> list[str]:
@@ -41,6 +45,30 @@ class MergeTable:
         order = np.argsort(keys, kind="stable")
         self.keys, self.ranks, self.merged = keys[order], order.astype(np.int64), merged[order]
 
+    @cached_property
+    def by_pair(self) -> dict[int, tuple[int, int]]:
+        """Rank and merged symbol of each pair."""
+        return dict(zip(self.keys.tolist(), zip(self.ranks.tolist(), self.merged.tolist(), strict=True), strict=True))
+
+    def _merge_long(self, symbols: list[int]) -> list[int]:
+        """One long sequence, merged pair by pair from a heap of ranks."""
+        size, pairs = len(symbols), self.by_pair
+        behind, before = list(range(1, size + 1)), list(range(-1, size - 1))
+        heap = [(pairs[k][0], i, k) for i in range(size - 1) if (k := symbols[i] << 32 | symbols[i + 1]) in pairs]
+        heapq.heapify(heap)
+        while heap:
+            _, i, key = heapq.heappop(heap)
+            j = behind[i]
+            if j >= size or symbols[i] << 32 | symbols[j] != key:
+                continue  # One of the two has merged with another one.
+            symbols[i], symbols[j], behind[i] = pairs[key][1], -1, behind[j]
+            if behind[i] < size:
+                before[behind[i]] = i
+            for a, b in ((before[i], i), (i, behind[i])):
+                if a >= 0 and b < size and (k := symbols[a] << 32 | symbols[b]) in pairs:
+                    heapq.heappush(heap, (pairs[k][0], a, k))
+        return [s for s in symbols if s >= 0]
+
     def encode(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all pieces behind one another, and how many each has."""
         lengths = np.fromiter(map(len, pieces), dtype=np.int64, count=len(pieces))
@@ -50,6 +78,11 @@ class MergeTable:
         symbols[ends] = self.last[data[ends]]
         owner = np.repeat(np.arange(len(pieces)), lengths)
         ids, owners = [], []
+        for i in np.flatnonzero(lengths > LONG):
+            own = owner == i
+            ids.append(np.array(self._merge_long(symbols[own].tolist()), dtype=np.int64))
+            owners.append(np.full(len(ids[-1]), i))
+            symbols, owner = symbols[~own], owner[~own]
         while len(symbols):
             first = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]])
             size = np.diff(np.r_[first, len(symbols)])

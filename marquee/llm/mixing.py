@@ -106,16 +106,12 @@ def mix_sources(
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """The mixed collection itself, with the columns of `docs`: each document
-    as often as `mix_sources` says, and partial copies cut after their last
-    word. Documents without words are not part of any mix and are left out.
-    `doc_id` must name one text."""
-    share = mix_sources(docs, **options).where("taken > 0").select(
-        F.col("doc_id").alias("_id"), F.col("repeats").alias("_repeats"), F.col("part").alias("_part")
-    )
-    pieces = F.regexp_extract_all("text", F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
-    head = F.array_join(F.slice(pieces, F.lit(1), F.col("_part").cast("int")), "")
-    copies = F.sequence(F.lit(1), (F.col("_repeats") + (F.col("_part") > 0).cast("long")).cast("int"))
-    text = F.when(F.col("_copy") > F.col("_repeats"), head).otherwise(F.col("text"))
-    columns = [text.alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns]
-    return docs.join(share, F.col("doc_id") == F.col("_id")).withColumn("_copy", F.explode(copies)).select(*columns)
+    """The mixed collection itself, with the columns of `docs`: each document as
+    often as `mix_sources` says. The one that would be taken in part is taken
+    whole if that is at least half of it, and else not at all. Documents without
+    words are not part of any mix and are left out. `doc_id` must name one text."""
+    copies = (F.col("repeats") + (2 * F.col("part") >= F.greatest("size", F.lit(1))).cast("long")).cast("int")
+    share = mix_sources(docs, **options).select("doc_id", copies.alias("copies")).where("copies > 0")
+    rows = docs.select("doc_id", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    repeated = rows.join(share, "doc_id").select("row", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    return repeated.select(*[F.col(f"row.`{c}`") for c in docs.columns])

@@ -20,6 +20,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -150,10 +151,15 @@ def similarities(left: pa.Array, right: pa.Array, weighted: bool) -> np.ndarray:
     """Probability Jaccard similarity of the texts in each row; without
     weights, the share of common distinct shingles."""
     out = np.zeros(len(left))
-    for start in range(0, len(left), 256):
+    if not len(left):
+        return out
+    size = sum(pc.fill_null(pc.binary_length(column), 0).to_numpy().astype(np.int64) for column in (left, right))
+    part = np.cumsum(size) // texts.SLICE_BYTES
+    starts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
+    for start, n in zip(starts.tolist(), np.diff(np.r_[starts, len(left)]).tolist(), strict=True):
         sets = []
         for column in (left, right):
-            parts = weighted_shingles(column.slice(start, 256))
+            parts = weighted_shingles(column.slice(start, n))
             sets.append([np.concatenate(x) for x in zip(*[(t + f, k, c) for f, _, t, k, c in parts], strict=True)])
         (ta, ka, ca), (tb, kb, cb) = sets
         text, key = np.r_[ta, tb], np.r_[ka, kb]
@@ -162,7 +168,6 @@ def similarities(left: pa.Array, right: pa.Array, weighted: bool) -> np.ndarray:
         order = np.lexsort((side, key, text))
         text, key, weight = text[order], key[order], weight[order]
         both = np.flatnonzero((text[1:] == text[:-1]) & (key[1:] == key[:-1]))
-        n = min(256, len(left) - start)
         if not weighted:
             common = np.bincount(text[both], minlength=n)
             out[start : start + n] = common / np.maximum(np.bincount(text, minlength=n) - common, 1)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 import os
 import random
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from marquee.llm import katz, language, long_matches, mixing, near_texts, packing, passages, texts, token_counts
 
-SCHEMA = "doc_id long, text string, lang string, source string, size long, class_id string"
+SCHEMA = "doc_id long, text string, lang string, source string, size long, class_id string, _id string, `a.b` string"
 
 
 def _words(rng, n):
@@ -33,7 +34,7 @@ def docs(spark):
     rows = [" ".join(base), " ".join(base), " ".join(near), None, "", " \n", "one", "Ünï ¿qué? 123", "x" * 450]
     rows += [" ".join(_words(rng, 40)) + " " + shared + "\n" + " ".join(_words(rng, 30)) for _ in range(3)]
     rows += [" ".join(_words(rng, 3000))]
-    return spark.createDataFrame([(i, t, "en", f"s{i % 3}" if i % 4 else None, 7, "z") for i, t in enumerate(rows)], SCHEMA).persist()
+    return spark.createDataFrame([(i, t, "en", f"s{i % 3}" if i % 4 else None, 7, "z", "z", "z") for i, t in enumerate(rows)], SCHEMA).persist()
 
 
 def _texts(docs):
@@ -62,6 +63,37 @@ def test_token_ids_equal_the_library():
     assert np.concatenate(ids).tolist() == [i for e in expected for i in e]
 
 
+def test_long_words_merge_in_time():
+    config, rng = token_counts.tokenizer_file("byte_bpe_50k.json"), random.Random(8)
+    counter, library = token_counts.Counter(config), Tokenizer.from_str(config)
+    values = ["".join(rng.choices("etaoinshrdlu", k=80_000)), "a" * 3001, "the cat " * 3]
+    start = time.perf_counter()
+    found = np.concatenate([counter.count(p) for p in texts.slices(pa.array(values))])
+    assert time.perf_counter() - start < 3
+    assert found.tolist() == [len(library.encode(t, add_special_tokens=False).ids) for t in values]
+
+
+def test_similar_texts_equal_plain_comparison(spark):
+    """Made-up texts with random changes, all pairs compared by their weighted shingles."""
+    rng, rows = random.Random(12), []
+    for _ in range(40):
+        base = _words(rng, rng.randint(20, 120))
+        for _ in range(4):
+            rows.append([w if rng.random() > 0.02 else "edit" for w in base] + base[: rng.randrange(12)])
+    sets = [collections.Counter(tuple(t[i : i + 5]) for i in range(len(t) - 4)) for t in rows]
+    parent = list(range(len(rows)))
+    for i in range(len(rows)):
+        for j in range(i):
+            common = sets[i].keys() & sets[j].keys()
+            alike = sum(1 / sum(max(sets[i][y] / sets[i][x], sets[j][y] / sets[j][x]) for y in sets[i].keys() | sets[j].keys()) for x in common)
+            if common and alike >= 0.8:
+                a, b = parent[i], parent[j]
+                parent = [min(a, b) if p in (a, b) else p for p in parent]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(rows)], "doc_id long, text string")
+    found = {r["doc_id"]: r["class_id"] for r in near_texts.near_duplicate_texts(docs).collect()}
+    assert [found[i] for i in range(len(rows))] == parent
+
+
 def test_packing_fills_sequences_without_gaps(docs):
     pieces = packing.token_pieces(docs, token_counts.tokenizer_file("word_bpe_49k.json"), capacity=256)
     rows = packing.pack(pieces, capacity=256).collect()
@@ -123,11 +155,9 @@ def test_mix_meets_its_targets(docs):
         target[r["source"]] = r["target"]
         assert r["taken"] <= 3 * r["size"] and r["target"] <= 3 * r["source_size"]
     assert all(abs(taken[s] - t) <= 1 for s, t in target.items())
-    assert sum(len(t.split()) for t in _texts_of_rows(mixing.mixed_documents(docs))) == sum(taken.values())
-
-
-def _texts_of_rows(docs):
-    return [r["text"] for r in docs.select("text").collect()]
+    mixed = collections.Counter(r["doc_id"] for r in mixing.mixed_documents(docs).collect())
+    for r in rows:
+        assert mixed[r["doc_id"]] - r["repeats"] == (r["size"] > 0 and 2 * r["part"] >= r["size"])
 
 
 def test_backoff_model_is_normalised(docs):
