@@ -23,21 +23,27 @@ def _recount(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else docs
 
 
+def _without(docs: DataFrame, gone: DataFrame) -> DataFrame:
+    """The documents whose `doc_id` is not in `gone`."""
+    return docs.join(gone.select("doc_id"), "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+
+
 def with_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose text has a language; null texts and texts without letters go.
 
     Without any labelled document no language is known, and all texts with letters stay.
     """
-    found = language.identify_languages(docs, language.fit_languages(docs))
-    unknown = found.where(F.col("lang_pred") == language.UNKNOWN).select(F.col("doc_id").alias("_id"))
-    letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    return docs.join(unknown, (F.col("doc_id") == F.col("_id")) & ~letters, "left_anti")
+    model = language.fit_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    unknown = language.identify_languages(docs, model).where(F.col("lang_pred") == language.UNKNOWN)
+    return _without(docs, unknown)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near-duplicates."""
     classes = near_texts.near_duplicate_texts(docs, threshold=0.8)
-    return docs.join(classes.where(~F.col("kept")).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, classes.where(~F.col("kept")))
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -51,9 +57,11 @@ def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Places of all token pieces in sequences of 2,048 tokens."""
+    """All token pieces with their ids and places in sequences of 2,048 tokens.
+
+    A document that the mix repeats has its pieces once for each copy."""
     pieces = packing.token_pieces(docs, token_counts.tokenizer_file("word_bpe_49k.json"))
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return packing.pack(pieces)
 
 
 STAGES = [
