@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -33,14 +35,12 @@ def shingle_hashes(words: np.ndarray, text: np.ndarray, n_texts: int, size: int
     return texts.mix(total), owner
 
 
-def weighted_shingles(column: pa.Array) -> list[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
+def weighted_shingles(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
     """Distinct shingles of lower-cased texts, slice by slice: first row,
     number of rows, and text number, hash and number of occurrences of each."""
-    out = []
     for part in texts.slices(pc.utf8_lower(column)):
         key, text = shingle_hashes(*word_hashes(part), len(part))
         order = np.lexsort((key, text))
         key, text = key[order], text[order]
         new = np.flatnonzero(np.r_[True, (key[1:] != key[:-1]) | (text[1:] != text[:-1])]) if len(key) else np.zeros(0, dtype=np.int64)
-        out.append((part.first, len(part), text[new], key[new], np.diff(np.r_[new, len(key)])))
-    return out
+        yield part.first, len(part), text[new], key[new], np.diff(np.r_[new, len(key)])
