@@ -2,10 +2,11 @@
 
 The build is one lazy plan with a single shuffle. Every accepted line gets its
 title key; lines are then grouped by key and the earliest line, by
-(file_id, line_no), wins. The winner is chosen with `min(struct(...))`, an
+(file_id, line_no), wins. The winner's fields are chosen with `min_by`, an
 aggregate that combines map-side, so a title re-exported in thousands of files
 collapses to one row per input partition before the shuffle rather than
-landing whole in one task as it would under a window.
+landing whole in one task as it would under a window. Fields beyond the key have
+an aggregate each: a job that needs only some of them reads only those columns.
 """
 
 from __future__ import annotations
@@ -18,8 +19,10 @@ from marquee.functions.keys import stable_title_id
 from marquee.functions.text import coerce_year, duration_minutes, duration_seasons, split_labels
 from marquee.sources.exports import accepted_lines, distinct_lines, map_null_markers
 
-# Raw fields the catalog keeps from the winning line.
-_PAYLOAD = ("platform", "title", "type", "release_year", "duration", "listed_in", "country", "cast")
+# Raw fields the catalog keeps from the winning line: those that make up the
+# key, which every job reads, and the others.
+_KEY_FIELDS = ("platform", "title", "type", "release_year")
+_OTHER_FIELDS = ("duration", "listed_in", "country", "cast")
 
 
 def keyed_lines(lines: DataFrame, key_length: int = 12) -> DataFrame:
@@ -74,9 +77,11 @@ def build_catalog(lines: DataFrame, files: DataFrame, key_length: int = 12) -> D
     (file_id, line_no). Copies of a line are identical, so they fall together.
     """
     keyed = keyed_lines(accepted_lines(lines, files), key_length)
-    winner = F.min(F.struct("file_id", "line_no", *_PAYLOAD)).alias("w")
-    kept = keyed.groupBy("title_id").agg(winner)
-    rows = kept.select("title_id", *[F.col(f"w.{c}").alias(c) for c in _PAYLOAD])
+    first = F.struct("file_id", "line_no")
+    kept = keyed.groupBy("title_id").agg(
+        F.min_by(F.struct(*_KEY_FIELDS), first).alias("key"), *[F.min_by(c, first).alias(c) for c in _OTHER_FIELDS]
+    )
+    rows = kept.select("title_id", "key.*", *_OTHER_FIELDS)
     return derive_columns(rows).select(*CATALOG_COLUMNS)
 
 

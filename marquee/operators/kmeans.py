@@ -74,6 +74,8 @@ _ASSIGNED = "title_id string, cluster int, sq_dist double"
 # Squared distances closer than this are a tie (rounding of |x|^2 - 2x.c + |c|^2
 # is about 1e-16 for unit rows; distinct distances differ by far more).
 TIE_TOLERANCE = 1e-12
+# So are distances closer than this.
+DISTANCE_TOLERANCE = 1e-9
 _PARTIAL = "cluster int, a int, f int, n long"
 
 
@@ -94,8 +96,9 @@ def _nearest(batch: pa.RecordBatch, centres: np.ndarray) -> tuple[np.ndarray, np
     cc = (centres * centres).sum(axis=1)
     d = xx[:, None] - 2.0 * (m @ centres.T) + cc[None, :]
     # Distances equal in exact arithmetic can differ in the last bits here;
-    # within TIE_TOLERANCE they count as a tie and go to the lower number.
-    near = d <= d.min(axis=1, keepdims=True) + TIE_TOLERANCE
+    # within the tolerances they count as a tie and go to the lower number.
+    least = d.min(axis=1, keepdims=True)
+    near = (d <= least + TIE_TOLERANCE) | (np.sqrt(np.maximum(d, 0)) <= np.sqrt(np.maximum(least, 0)) + DISTANCE_TOLERANCE)
     j = near.argmax(axis=1)
     return j, d[np.arange(len(j)), j]
 

@@ -24,11 +24,17 @@ def _reproducible(inp: CoreInputs, cfg: ClusterConfig = ClusterConfig()) -> km.K
     return km.fit_kmeans_reproducible(inp.features, inp.space.names, cfg.k, cfg.random_state)
 
 
-def kmeans(spark: SparkSession, tables_dir: str, cfg: ClusterConfig = ClusterConfig()) -> DataFrame:
-    """(title_id, cluster): seeded k-means on unit core feature rows."""
+def _stored_labels(labels: DataFrame, out: str, k: int) -> DataFrame:
+    storage.save_labels(labels, out, storage.labels_name(k))
+    return storage.load_labels(labels.sparkSession, out, storage.labels_name(k))
+
+
+def kmeans(spark: SparkSession, tables_dir: str, out_dir: str | None = None, cfg: ClusterConfig = ClusterConfig()) -> DataFrame:
+    """(title_id, cluster): seeded k-means on unit core feature rows, stored as a
+    label table and read back."""
     inp = core_inputs(spark, tables_dir)
     res = km.fit_kmeans(inp.features, inp.space.names, cfg.k, cfg.random_state, cfg.max_iter, cfg.use_cosine)
-    return res.labels.select("title_id", "cluster")
+    return _stored_labels(res.labels, out_dir or scratch_path(spark, "labels"), cfg.k)
 
 
 def kmeans_raw_rows(spark: SparkSession, tables_dir: str, out_dir: str | None = None, k: int = 12, seed: int = 42) -> DataFrame:
@@ -37,8 +43,7 @@ def kmeans_raw_rows(spark: SparkSession, tables_dir: str, out_dir: str | None =
     out = out_dir or scratch_path(spark, "raw-labels")
     inp = core_inputs(spark, tables_dir)
     res = km.fit_kmeans(inp.features, inp.space.names, k, seed, use_cosine=False)
-    storage.save_labels(res.labels.select("title_id", "cluster"), out, storage.labels_name(k))
-    return storage.load_labels(spark, out, storage.labels_name(k))
+    return _stored_labels(res.labels, out, k)
 
 
 def kmeans_reproducible(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -145,15 +150,17 @@ def cluster_count_sweep(spark: SparkSession, tables_dir: str, ks: tuple[int, ...
     return spark.createDataFrame(rows, "k int, n_clusters int, cost double, silhouette double")
 
 
-def run_summary_reproducible(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Top twelve features per reproducible k-means cluster."""
-    inp = core_inputs(spark, tables_dir)
-    labels = _reproducible(inp).labels.select("title_id", "cluster")
-    return reports.cluster_profiles(reports.cluster_means(labels, inp.features, inp.space.names))
+def run_summary_reproducible(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Top twelve features per reproducible k-means cluster, also written as a
+    CSV report next to the label table."""
+    out, inp = out_dir or scratch_path(spark, "summary"), core_inputs(spark, tables_dir)
+    labels = _stored_labels(_reproducible(inp).labels, out, ClusterConfig().k)
+    return storage.reported(reports.cluster_profiles(reports.cluster_means(labels, inp.features, inp.space.names)), out, "cluster_summary")
 
 
-def run_examples_reproducible(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """First ten titles of each reproducible k-means cluster."""
+def run_examples_reproducible(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """First ten titles of each reproducible k-means cluster, also written as a
+    CSV report."""
     inp = core_inputs(spark, tables_dir)
-    labels = _reproducible(inp).labels.select("title_id", "cluster")
-    return reports.cluster_examples(lab.attach_labels(inp.catalog, labels).where(F.col("cluster").isNotNull()))
+    examples = reports.cluster_examples(lab.labelled_titles(inp.catalog, _reproducible(inp).labels))
+    return storage.reported(examples, out_dir or scratch_path(spark, "examples"), "cluster_examples")

@@ -10,6 +10,8 @@ from marquee.operators import encoders as enc
 from marquee.operators.vectors import l2_normalize_arrays
 from marquee.operators.vocabulary import stored_vocabulary, vocabulary_table
 from marquee.plans.inputs import cast_inputs, catalog, core_inputs
+from marquee.runtime import scratch_path
+from marquee.sources import storage
 from marquee.sources.exports import read_table
 
 
@@ -50,14 +52,32 @@ def masked_duration_bins(spark: SparkSession, tables_dir: str, cfg: CoreFeatureC
     )
 
 
-def core_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """(title_id, active, n_active): every title's core feature set."""
-    return core_inputs(spark, tables_dir).features
+def save_core(features: DataFrame, space: enc.CoreSpace, root: str) -> None:
+    """Store core features with their vocabularies and parameters as X_core."""
+    meta = {"top_genres": list(space.genres), "top_countries": list(space.countries), "config": space.config.as_record()}
+    storage.save_bundle(features.sparkSession, features, meta, storage.CORE_META_SCHEMA, root, "X_core")
 
 
-def cast_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """(title_id, active, n_active): every title's cast feature set."""
-    return cast_inputs(spark, tables_dir).features
+def save_cast(features: DataFrame, space: enc.CastSpace, root: str) -> None:
+    """Store cast features with their vocabulary and parameters as X_cast."""
+    meta = {"top_actors": list(space.actors), "config": space.config.as_record()}
+    storage.save_bundle(features.sparkSession, features, meta, storage.CAST_META_SCHEMA, root, "X_cast")
+
+
+def core_features(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """(title_id, active, n_active): every title's core feature set, stored with
+    its metadata and read back."""
+    out, inp = out_dir or scratch_path(spark, "features"), core_inputs(spark, tables_dir)
+    save_core(inp.features, inp.space, out)
+    return storage.load_features(spark, out, "X_core")
+
+
+def cast_features(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """(title_id, active, n_active): every title's cast feature set, stored with
+    its metadata and read back."""
+    out, inp = out_dir or scratch_path(spark, "features"), cast_inputs(spark, tables_dir)
+    save_cast(inp.features, inp.space, out)
+    return storage.load_features(spark, out, "X_cast")
 
 
 def feature_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:

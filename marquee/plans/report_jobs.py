@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators import labels as lab
 from marquee.operators import reports
-from marquee.plans.inputs import core_inputs
+from marquee.plans.inputs import catalog, core_inputs
+from marquee.runtime import scratch_path
+from marquee.sources import storage
 from marquee.sources.exports import read_table
 
 
@@ -16,32 +18,29 @@ def _prior(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def label_attachment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every catalog title with its stored cluster label, or null."""
-    inp = core_inputs(spark, tables_dir)
-    return lab.attach_labels(inp.catalog, _prior(spark, tables_dir))
+    return lab.attach_labels(catalog(spark, tables_dir), _prior(spark, tables_dir))
 
 
 def labelled_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Catalog titles that carry a stored label."""
-    inp = core_inputs(spark, tables_dir)
-    return lab.labelled_titles(inp.catalog, _prior(spark, tables_dir))
+    return lab.labelled_titles(catalog(spark, tables_dir), _prior(spark, tables_dir))
 
 
 def unlabelled_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feature rows without a label."""
-    inp = core_inputs(spark, tables_dir)
-    return lab.unlabelled_titles(inp.features, inp.catalog, _prior(spark, tables_dir))
+    titles = catalog(spark, tables_dir)  # the titles that have features
+    return lab.unlabelled_titles(titles, titles, _prior(spark, tables_dir))
 
 
 def label_alignment_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts showing whether every feature row has a label."""
-    inp = core_inputs(spark, tables_dir)
-    return lab.alignment_report(inp.features, inp.catalog, _prior(spark, tables_dir))
+    titles = catalog(spark, tables_dir)  # the titles that have features
+    return lab.alignment_report(titles, titles, _prior(spark, tables_dir))
 
 
 def cluster_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labelled titles per cluster, largest first."""
-    inp = core_inputs(spark, tables_dir)
-    return reports.cluster_sizes(lab.labelled_titles(inp.catalog, _prior(spark, tables_dir)))
+    return reports.cluster_sizes(lab.labelled_titles(catalog(spark, tables_dir), _prior(spark, tables_dir)))
 
 
 def _labelled_means(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,12 +54,15 @@ def cluster_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _labelled_means(spark, tables_dir)
 
 
-def cluster_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each cluster's twelve features with the highest mean."""
-    return reports.cluster_profiles(_labelled_means(spark, tables_dir))
+def cluster_profiles(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each cluster's twelve features with the highest mean, also written as a
+    CSV report."""
+    profiles = reports.cluster_profiles(_labelled_means(spark, tables_dir))
+    return storage.reported(profiles, out_dir or scratch_path(spark, "reports"), "cluster_summary")
 
 
-def cluster_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The first ten titles of each cluster in key order."""
-    inp = core_inputs(spark, tables_dir)
-    return reports.cluster_examples(lab.labelled_titles(inp.catalog, _prior(spark, tables_dir)))
+def cluster_examples(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The first ten titles of each cluster in key order, also written as a CSV
+    report."""
+    examples = reports.cluster_examples(labelled_titles(spark, tables_dir))
+    return storage.reported(examples, out_dir or scratch_path(spark, "reports"), "cluster_examples")

@@ -16,11 +16,12 @@ from marquee.functions.keys import stable_title_id
 from marquee.operators import encoders as enc
 from marquee.operators import kmeans as km
 from marquee.operators import labels as lab
-from marquee.operators.requests import answer_requests, validate_requests
+from marquee.operators import reports
+from marquee.operators.silhouette import seeded_sample, set_silhouette_by_cluster
 from marquee.operators.similarity import blocked_set_topk
 from marquee.operators.works import merge_works
 from marquee.plans.feature_jobs import encode_with_stored_vocab
-from marquee.plans.inputs import cast_inputs, catalog, core_inputs
+from marquee.plans.inputs import catalog, core_inputs
 from marquee.runtime import collect_bounded, scratch_path
 from marquee.sources import storage
 from marquee.sources.exports import read_table
@@ -28,12 +29,6 @@ from marquee.sources.exports import read_table
 FEATURES = "X_core"
 
 
-def _stored(table: DataFrame, path: str) -> DataFrame:
-    """`table` written to `path` and read back."""
-    table.write.mode("overwrite").parquet(path)
-    return table.sparkSession.read.schema(table.schema).parquet(path)
-
-
 def _stored_catalog(spark: SparkSession, root: str) -> DataFrame:
     path = os.path.join(root, "catalog")
     stored = storage.load_catalog(spark, path)
@@ -42,13 +37,19 @@ def _stored_catalog(spark: SparkSession, root: str) -> DataFrame:
     return stored
 
 
+def stored_names(features: DataFrame) -> list[str]:
+    """The features that occur in a stored table, in code-point order. Encoders
+    keep a fixed number of tokens per field, so there are few."""
+    used = features.select(F.explode("active").alias("name")).distinct()
+    return sorted(r["name"] for r in collect_bounded(used, 10_000, "the feature space"))
+
+
 def search_stored(spark: SparkSession, root: str, titles: DataFrame, k: int = 10) -> DataFrame:
     """The k titles most like each of `titles` (column `title_id`), from the
     catalog and core features stored under `root`. Unknown titles give no rows."""
     stored = _stored_catalog(spark, root)
     features = storage.load_features(spark, root, FEATURES)
-    used = features.select(F.explode("active").alias("name")).distinct()
-    names = sorted(r["name"] for r in collect_bounded(used, 10_000, "the feature space"))
+    names = stored_names(features)
     indexed = enc.with_indices(features, names)
     queries = indexed.join(titles.select("title_id").distinct(), "title_id", "left_semi").select(
         F.col("title_id").alias("qid"), "idx", F.col("title_id").alias("self_id"),
@@ -62,31 +63,57 @@ def search_stored(spark: SparkSession, root: str, titles: DataFrame, k: int = 10
     )
 
 
+def _store_for_search(spark: SparkSession, tables_dir: str, root: str) -> None:
+    """Store the catalog, and its core features under the stored vocabularies."""
+    storage.save_catalog(catalog(spark, tables_dir), os.path.join(root, "catalog"))
+    active = encode_with_stored_vocab(spark, tables_dir).select("title_id", F.col("core_active").alias("active"))
+    storage.save_features(active.withColumn("n_active", F.size("active")), root, FEATURES)
+
+
 def search_stored_features(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ten neighbours of every title that users have asked about, looked up in
     a stored catalog and in features stored under the stored vocabularies."""
     root = out_dir or scratch_path(spark, "search")
-    storage.save_catalog(catalog(spark, tables_dir), os.path.join(root, "catalog"))
-    active = encode_with_stored_vocab(spark, tables_dir).select("title_id", F.col("core_active").alias("active"))
-    storage.save_features(active.withColumn("n_active", F.size("active")), root, FEATURES)
+    _store_for_search(spark, tables_dir, root)
     asked = read_table(spark, tables_dir, "similarity_requests").select(
         stable_title_id("platform", "title", "release_year", "type").alias("title_id")
     )
     return search_stored(spark, root, asked)
 
 
-def similar_by_cast_batch(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Ranked neighbours by cast features for a table of requests.
+def cluster_stored(spark: SparkSession, root: str, k: int = 12, seed: int = 42, sample_size: int = 5000) -> DataFrame:
+    """Cluster the titles of the features stored under `root`, with nothing else
+    but the catalog stored there.
 
-    Stores the answers, keyed by `request_id`, and the invalid requests with
-    the reason why each was set aside."""
-    root = out_dir or scratch_path(spark, "cast-answers")
-    inp = cast_inputs(spark, tables_dir)
-    requests = read_table(spark, tables_dir, "similarity_requests")
-    checked = _stored(validate_requests(requests, inp.catalog), os.path.join(root, "checked_requests"))
-    _stored(checked.where("not valid").select("request_id", "query_title_id", "reason"), os.path.join(root, "invalid_requests"))
-    answers = answer_requests(checked, inp.features, inp.space.names)
-    return _stored(answers, os.path.join(root, "answers"))
+    Stores the labels, and the cluster summary and examples as CSV reports. Returns
+    one row per cluster: `cluster`, `n`, `silhouette` (mean of its titles in the
+    seeded sample), `top_features` (twelve) and `example_ids` (ten).
+    """
+    stored = _stored_catalog(spark, root)
+    features = storage.load_features(spark, root, FEATURES)
+    names = stored_names(features)
+    storage.save_labels(km.fit_kmeans_reproducible(features, names, k, seed).labels, root, storage.labels_name(k))
+    labels = storage.load_labels(spark, root, storage.labels_name(k))
+    summary = storage.reported(reports.cluster_profiles(reports.cluster_means(labels, features, names)), root, "cluster_summary")
+    examples = storage.reported(reports.cluster_examples(lab.labelled_titles(stored, labels)), root, "cluster_examples")
+
+    picked = seeded_sample(labels.select("title_id"), "title_id", sample_size, seed)
+    sample = picked.join(labels, "title_id").join(enc.with_indices(features, names), "title_id").select("cluster", "idx")
+    ordered = F.array_sort(F.collect_list(F.struct("rank", "feature")))
+    tops = summary.groupBy("cluster").agg(F.transform(ordered, lambda x: x["feature"]).alias("top_features"))
+    first = examples.groupBy("cluster").agg(F.array_sort(F.collect_list("title_id")).alias("example_ids"))
+    sizes = labels.groupBy("cluster").agg(F.count("*").alias("n"))
+    scores = set_silhouette_by_cluster(sample, len(names), sample_size)
+    found = sizes.join(scores, "cluster", "left").join(tops, "cluster").join(first, "cluster")
+    return found.select("cluster", "n", "silhouette", "top_features", "example_ids")
+
+
+def cluster_stored_features(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Twelve clusters of the titles in a stored feature table, encoded under the
+    stored vocabularies, with score, leading features and examples."""
+    root = out_dir or scratch_path(spark, "stored-clusters")
+    _store_for_search(spark, tables_dir, root)
+    return cluster_stored(spark, root)
 
 
 def label_new_titles(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -97,7 +124,7 @@ def label_new_titles(spark: SparkSession, tables_dir: str, out_dir: str | None =
     storage.save_features(inp.features, root, FEATURES)
     features = storage.load_features(spark, root, FEATURES)
     known = lab.one_label_per_title(read_table(spark, tables_dir, "prior_labels"))
-    return _stored(km.label_rows(features, inp.space.names, known), os.path.join(root, "labels"))
+    return storage.stored(km.label_rows(features, inp.space.names, known), os.path.join(root, "labels"))
 
 
 def wide_matrix_store(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -106,13 +133,13 @@ def wide_matrix_store(spark: SparkSession, tables_dir: str, out_dir: str | None
     root = out_dir or scratch_path(spark, "wide")
     inp = core_inputs(spark, tables_dir)
     names = inp.space.names
-    wide = _stored(enc.wide_form(inp.features, names), os.path.join(root, "X_core_wide"))
+    wide = storage.stored(enc.wide_form(inp.features, names), os.path.join(root, "X_core_wide"))
     if wide.isEmpty():
         raise storage.MissingTableError(f"wide matrix under {root} is empty")
     columns = spark.createDataFrame(
         [(i, n, c) for i, (n, c) in enumerate(enc.wide_columns(names).items())], "index int, feature string, column_name string"
     )
-    columns = _stored(columns, os.path.join(root, "X_core_columns"))
+    columns = storage.stored(columns, os.path.join(root, "X_core_columns"))
     sums = [F.sum(F.col("`" + c.replace("`", "``") + "`").cast("long")) for c in enc.wide_columns(names).values()]
     counts = wide.agg(F.array(*sums).alias("n")).select(F.posexplode("n").alias("index", "n_titles"))
     return columns.join(counts, "index").select("index", "feature", "column_name", "n_titles")
@@ -122,9 +149,9 @@ def work_catalog(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     """One row per film or series with all its platforms; also stores which
     work each title belongs to."""
     root = out_dir or scratch_path(spark, "works")
-    works, members = merge_works(_stored(catalog(spark, tables_dir), os.path.join(root, "catalog")))
-    _stored(members, os.path.join(root, "work_titles"))
-    return _stored(works, os.path.join(root, "works"))
+    works, members = merge_works(storage.stored(catalog(spark, tables_dir), os.path.join(root, "catalog")))
+    storage.stored(members, os.path.join(root, "work_titles"))
+    return storage.stored(works, os.path.join(root, "works"))
 
 
 def cluster_drift(spark: SparkSession, tables_dir: str, cfg: ClusterConfig = ClusterConfig()) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.config import CATALOG_COLUMNS
+from marquee.runtime import checkpoint
 
 CATALOG_SCHEMA = T.StructType(
     [
@@ -101,6 +102,12 @@ def _read_parquet(spark: SparkSession, path: str, what: str) -> DataFrame:
         raise MissingTableError(f"{what} not found at {path}") from exc
 
 
+def stored(table: DataFrame, path: str) -> DataFrame:
+    """`table` written to `path`, replacing what was there, and read back."""
+    table.write.mode("overwrite").parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def _sorted(df: DataFrame, key: str | None) -> DataFrame:
     # A range-partitioned sort: output files are in key order without
     # funnelling the table through one task.
@@ -213,6 +220,13 @@ def save_report_csv(df: DataFrame, path: str) -> str:
     return path
 
 
+def reported(df: DataFrame, root: str, name: str) -> DataFrame:
+    """The rows of a report, written as CSV under `name` and computed once."""
+    rows = checkpoint(df)
+    save_report_csv(rows, os.path.join(root, name))
+    return rows
+
+
 def load_report_csv(spark: SparkSession, path: str, columns: list[tuple[str, str]]) -> DataFrame:
     """Read a headed CSV report back, binding columns by header name."""
     try:

@@ -6,8 +6,10 @@ from __future__ import annotations
 import pytest
 
 from marquee.config import ClusterConfig
+from marquee.operators import reports
 from marquee.operators.clustering import fit_clusters
-from marquee.plans import catalog_jobs, feature_jobs, report_jobs, similarity_jobs
+from marquee.plans import report_jobs, similarity_jobs
+from marquee.plans.inputs import catalog, core_inputs
 
 
 def _plan(df) -> str:
@@ -21,34 +23,31 @@ def test_single_title_search_is_a_partition_top_k(spark, sf0001):
 
 
 def test_top_n_per_group_limits_before_the_shuffle(spark, sf0001):
-    for df in (report_jobs.cluster_examples(spark, sf0001), similarity_jobs.similar_by_metric(spark, sf0001)):
+    examples = reports.cluster_examples(report_jobs.labelled_titles(spark, sf0001))
+    for df in (examples, similarity_jobs.similar_by_metric(spark, sf0001)):
         plan = _plan(df)
         assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
 def test_catalog_and_features_stay_in_the_jvm(spark, sf0001):
-    for df in (catalog_jobs.catalog_build(spark, sf0001), feature_jobs.core_features(spark, sf0001)):
+    for df in (catalog(spark, sf0001), core_inputs(spark, sf0001).features):
         plan = _plan(df)
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
 def test_catalog_reads_only_needed_columns(spark, sf0001):
-    plan = _plan(catalog_jobs.catalog_build(spark, sf0001))
+    plan = _plan(catalog(spark, sf0001))
     assert "description" not in plan and "director" not in plan
 
 
 def test_unknown_method_is_an_error(spark, sf0001):
-    from marquee.plans.inputs import core_inputs
-
     inp = core_inputs(spark, sf0001)
     with pytest.raises(ValueError, match="unknown clustering method"):
         fit_clusters(inp.features, inp.space.names, ClusterConfig(method="spectral"))
 
 
 def test_agglomerative_method(spark, sf0001):
-    from marquee.plans.inputs import core_inputs
-
     inp = core_inputs(spark, sf0001)
     res = fit_clusters(inp.features, inp.space.names, ClusterConfig(method="agglom", k=5), score=True)
     labels = res.labels.collect()
