@@ -21,7 +21,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.llm import texts
@@ -102,8 +102,8 @@ def _fine_sketches(docs: DataFrame, weighted: bool) -> DataFrame:
 
 
 def _across(rows: DataFrame, threshold: float) -> DataFrame:
-    """Pairs (a, b) of ids in one band whose classes differ and whose registers
-    agree in nearly the share `threshold`. `rows` has `band`, `doc_id`, `class`,
+    """Pairs (a, b) of ids in one band whose classes (x, y) differ and whose registers
+    agree (`alike` of them) in nearly the share `threshold`. `rows` has `band`, `doc_id`, `class`,
     `bands` and `registers`. Bands with many rows are cut into blocks, and a
     block meets all rows of its band as a stream."""
     least = int(FINE * threshold - 4 * np.sqrt(FINE * threshold * (1 - threshold)))
@@ -142,9 +142,14 @@ def _across(rows: DataFrame, threshold: float) -> DataFrame:
                 first = (x_bands[x] == bands[y]).argmax(axis=1)
                 once = x_bands[x, first] == band
                 if once.any():
-                    yield pa.RecordBatch.from_arrays([pa.array(x_ids[x[once]]), pa.array(ids[y[once]])], names=["a", "b"])
+                    x, y = x[once], y[once]
+                    alike = (x_registers[x] == registers[y]).sum(axis=1)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(c) for c in (x_ids[x], ids[y], np.minimum(x_classes[x], classes[y]), np.maximum(x_classes[x], classes[y]), alike)],
+                        names=["a", "b", "x", "y", "alike"],
+                    )
 
-    return met.mapInArrow(compare, "a long, b long")
+    return met.mapInArrow(compare, "a long, b long, x long, y long, alike long")
 
 
 def similarities(left: pa.Array, right: pa.Array, weighted: bool) -> np.ndarray:
@@ -205,6 +210,22 @@ def _verified(pairs: DataFrame, docs: DataFrame, threshold: float, weighted: boo
     return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(check, "a long, b long")
 
 
+def _links_between(pairs: DataFrame, docs: DataFrame, threshold: float, weighted: bool) -> list[DataFrame]:
+    """At least one verified link (a, b) for all classes x and y that have one.
+
+    The most similar pair of two classes is verified first. Only where it fails,
+    the next 2, 4, ... pairs of these classes follow, until none is left."""
+    best = Window.partitionBy("x", "y").orderBy(F.desc("alike"), "a", "b")
+    left, last, links = checkpoint(pairs.withColumn("rank", F.row_number().over(best))), 1, []
+    while not left.isEmpty():
+        some = left.where(F.col("rank") <= last)
+        links.append(checkpoint(_verified(some.select("a", "b"), docs, threshold, weighted)))
+        linked = some.join(links[-1], ["a", "b"]).select("x", "y").distinct()
+        left = checkpoint(left.where(F.col("rank") > last).join(linked, ["x", "y"], "left_anti"))
+        last = 2 * last + 1
+    return links
+
+
 def near_duplicate_texts(docs: DataFrame, threshold: float = 0.8, weighted: bool = True) -> DataFrame:
     """Classes of texts linked by a shingle similarity of `threshold` or more.
 
@@ -242,7 +263,7 @@ def near_duplicate_texts(docs: DataFrame, threshold: float = 0.8, weighted: bool
     ids = broadcast_if_small(open_rows.select("doc_id").distinct())
     fine = _fine_sketches(docs.join(ids, "doc_id", "left_semi"), weighted)
     open_rows = open_rows.join(distinct.select("doc_id", "bands"), "doc_id").join(checkpoint(fine), "doc_id")
-    links.append(_verified(checkpoint(_across(open_rows, threshold)), docs, threshold, weighted))
+    links += _links_between(_across(open_rows, threshold), docs, threshold, weighted)
     links.append(copies.where("doc_id <> first").select("first", "doc_id"))
     classes = components(reduce(DataFrame.union, links)).toDF("doc_id", "class_id")
     found = every.join(classes, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
