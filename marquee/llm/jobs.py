@@ -78,10 +78,9 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The log probability of every document under a model learned from six
     sevenths of them; the rest is marked as held out."""
-    pairs = katz.word_pairs(read_table(spark, tables_dir, "documents"))
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
-    model = katz.fit_katz(pairs.where(~held_out))
-    return katz.score_texts(pairs, model).select(
+    model = katz.fit_katz(read_table(spark, tables_dir, "documents"), learn=~held_out, order=3)
+    return katz.score_texts(model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )
 

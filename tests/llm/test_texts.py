@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import collections
+import functools
+import math
 import os
 import random
+import re
 import time
 
 import numpy as np
@@ -160,15 +163,76 @@ def test_mix_meets_its_targets(docs):
         assert mixed[r["doc_id"]] - r["repeats"] == (r["size"] > 0 and 2 * r["part"] >= r["size"])
 
 
-def test_backoff_model_is_normalised(docs):
-    pairs = katz.word_pairs(docs)
-    model = katz.fit_katz(pairs)
-    per_context = model.pairs.join(model.words, "word").join(model.contexts, "prev").groupBy("prev").agg(
-        (F.sum("p2") + F.max("weight") * (1 - F.sum("p"))).alias("total")
-    )
-    assert all(abs(r["total"] - 1) < 1e-9 for r in per_context.collect())
-    assert abs(model.words.agg(F.sum("p")).first()[0] + model.unknown - 1) < 1e-9
-    assert katz.score_texts(pairs, model).count() == docs.count()
+def _discounts(counts):
+    """Good-Turing discounted counts of a plain dictionary."""
+    number = collections.Counter(counts.values())
+    tail = 6 * number[6] / (number[1] or 1)
+    out = {}
+    for key, c in counts.items():
+        share = ((c + 1) * number[c + 1] / (c * number[c]) - tail) / (1 - tail) if tail < 1 else -1
+        out[key] = c if c > 5 else c * share if 0 < share < 1 else c - 0.5
+    return out
+
+
+def _plain_katz(learned, order):
+    """The log10 probability of a list of words, by recursion over dictionaries."""
+    grams = [collections.Counter() for _ in range(order + 1)]
+    for words in learned:
+        padded = ["<s>"] * (order - 1) + words
+        for i in range(order - 1, len(padded)):
+            for k in range(1, order + 1):
+                grams[k][tuple(padded[i - k + 1 : i + 1])] += 1
+    kept = [_discounts(g) for g in grams]
+    tokens, total = sum(grams[1].values()), sum(kept[1].values())
+    unknown = max(1 - total / tokens, 1 / (tokens + 1))
+    after = collections.defaultdict(list)
+    for k in range(2, order + 1):
+        for gram in grams[k]:
+            after[gram[:-1]].append(gram)
+
+    @functools.cache
+    def context(words):
+        seen = after[words]
+        c, d = (sum(t[len(words) + 1][g] for g in seen) for t in (grams, kept))
+        size = c + 1 if d > c - 1e-6 else c
+        return size, (1 - d / size) / (1 - sum(p(g[1:]) for g in seen))
+
+    @functools.cache
+    def p(gram):
+        k = len(gram)
+        if k == 1:
+            return kept[1][gram] * (1 - unknown) / total if gram in grams[1] else unknown
+        if gram in grams[k]:
+            return kept[k][gram] / context(gram[:-1])[0]
+        return (context(gram[:-1])[1] if after[gram[:-1]] else 1.0) * p(gram[1:])
+
+    def score(words):
+        padded = ["<s>"] * (order - 1) + words
+        return sum(math.log10(p(tuple(padded[i - order + 1 : i + 1]))) for i in range(order - 1, len(padded)))
+
+    vocabulary = [g[0] for g in grams[1]] + ["never seen"]
+    for words in [w for w in after if len(w) == order - 1][:50]:
+        assert abs(sum(p((*words, w)) for w in vocabulary) - 1) < 1e-9
+    return score
+
+
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_backoff_scores_equal_plain_recursion(spark, order):
+    rng = random.Random(order)
+    rows = [" ".join(rng.choices(["A", "a", "b", "c", "dé", "e", "f"], [9, 9, 5, 3, 2, 1, 1], k=rng.randint(0, 60))) for _ in range(60)]
+    rows += [None, "", " \n", "new words a b", rows[0], rows[0], "a " * 500]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    tokens = [re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) + ["</s>"] for t in rows]
+    learned = [t for i, t in enumerate(tokens) if i % 3]
+    counts = collections.Counter(w for t in learned for w in t)
+    score = _plain_katz(learned, order)
+    found = {r["doc_id"]: r for r in katz.score_texts(katz.fit_katz(docs, F.col("doc_id") % 3 > 0, order)).collect()}
+    assert len(found) == len(rows)
+    for i, words in enumerate(tokens):
+        base = sum(math.log10((counts[w] + 1) / (counts.total() + len(counts) + 1)) for w in words)
+        assert (found[i]["n_tokens"], found[i]["n_known"]) == (len(words), sum(w in counts for w in words))
+        assert found[i]["base_score"] == pytest.approx(base, rel=1e-9)
+        assert found[i]["score"] == pytest.approx(score(words), rel=1e-9)
 
 
 def test_language_of_held_out_documents(spark):
@@ -200,5 +264,4 @@ def test_empty_tables(spark):
     assert mixing.mix_sources(none).count() == 0
     assert packing.pack(packing.token_pieces(none, config)).count() == 0
     assert language.identify_languages(none, language.fit_languages(none)).count() == 0
-    pairs = katz.word_pairs(none)
-    assert katz.score_texts(pairs, katz.fit_katz(pairs)).count() == 0
+    assert katz.score_texts(katz.fit_katz(none)).count() == 0
