@@ -214,7 +214,7 @@ def _links_between(pairs: DataFrame, docs: DataFrame, threshold: float, weighted
     """At least one verified link (a, b) for all classes x and y that have one.
 
     The most similar pair of two classes is verified first. Only where it fails,
-    the next 2, 4, ... pairs of these classes follow, until none is left."""
+    the next 8, 64, ... pairs of these classes follow, until none is left."""
     best = Window.partitionBy("x", "y").orderBy(F.desc("alike"), "a", "b")
     left, last, links = checkpoint(pairs.withColumn("rank", F.row_number().over(best))), 1, []
     while not left.isEmpty():
@@ -222,7 +222,7 @@ def _links_between(pairs: DataFrame, docs: DataFrame, threshold: float, weighted
         links.append(checkpoint(_verified(some.select("a", "b"), docs, threshold, weighted)))
         linked = some.join(links[-1], ["a", "b"]).select("x", "y").distinct()
         left = checkpoint(left.where(F.col("rank") > last).join(linked, ["x", "y"], "left_anti"))
-        last = 2 * last + 1
+        last = 8 * last + 1
     return links
 
 
