@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from marquee.config import CATALOG_COLUMNS
 from marquee.operators import profiling
 from marquee.operators.encoders import fit_cast_space
+from marquee.operators.platforms import compare_platforms
+from marquee.operators.works import merge_works
 from marquee.plans.inputs import catalog, core_inputs
 
 
@@ -51,3 +53,9 @@ def table_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
         ("cast_features", n, len(cast_space.names)),
     ]
     return spark.createDataFrame(rows, "table string, n_rows bigint, n_columns bigint")
+
+
+def platform_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Works that each pair of platforms shares, and how alike their content is."""
+    inp = core_inputs(spark, tables_dir)
+    return compare_platforms(inp.catalog, inp.features, merge_works(inp.catalog)[0])

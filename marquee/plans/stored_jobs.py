@@ -17,6 +17,7 @@ from marquee.operators import encoders as enc
 from marquee.operators import kmeans as km
 from marquee.operators import labels as lab
 from marquee.operators import reports
+from marquee.operators.renumber import continued_numbers
 from marquee.operators.silhouette import seeded_sample, set_silhouette_by_cluster
 from marquee.operators.similarity import blocked_set_topk
 from marquee.operators.works import merge_works
@@ -160,3 +161,27 @@ def cluster_drift(spark: SparkSession, tables_dir: str, cfg: ClusterConfig = Clu
     fresh = km.fit_kmeans_reproducible(inp.features, inp.space.names, cfg.k, cfg.random_state).labels
     known = lab.one_label_per_title(read_table(spark, tables_dir, "prior_labels"))
     return lab.label_agreement(known, fresh.select("title_id", "cluster"))
+
+
+def keep_cluster_numbers(spark: SparkSession, tables_dir: str, out_dir: str | None = None, cfg: ClusterConfig = ClusterConfig(),
+                         max_stored: int = 10_000) -> DataFrame:
+    """(title_id, fresh_cluster, cluster): a fresh reproducible k-means whose
+    clusters keep the numbers of the stored clusters that they continue.
+
+    Stores the table, and a CSV report of the titles shared by each matched pair.
+    Only counts of pairs of clusters reach the driver, for up to `max_stored`
+    stored clusters.
+    """
+    root, inp = out_dir or scratch_path(spark, "kept-numbers"), core_inputs(spark, tables_dir)
+    fit = km.fit_kmeans_reproducible(inp.features, inp.space.names, cfg.k, cfg.random_state).labels
+    fresh = storage.stored(fit.select("title_id", F.col("cluster").alias("fresh_cluster")), os.path.join(root, "fresh_labels"))
+    known = lab.one_label_per_title(read_table(spark, tables_dir, "prior_labels"))
+    cells = fresh.join(known, "title_id", "left").groupBy("fresh_cluster", "cluster").agg(F.count("*").alias("n_titles"))
+    shared = {(r[0], r[1]): r[2] for r in collect_bounded(cells, cfg.k * (max_stored + 1), "pairs of clusters")}
+    numbers = continued_numbers(
+        {pair: n for pair, n in shared.items() if pair[1] is not None}, {f for f, _ in shared}, {s for _, s in shared if s is not None}
+    )
+    matched = [(f, c, shared[f, c]) for f, c in numbers.items() if (f, c) in shared]
+    storage.save_report_csv(spark.createDataFrame(matched, "fresh_cluster int, cluster int, n_titles long"), os.path.join(root, "matched_clusters"))
+    table = F.broadcast(spark.createDataFrame(list(numbers.items()), "fresh_cluster int, cluster int"))
+    return storage.stored(fresh.join(table, "fresh_cluster").select("title_id", "fresh_cluster", "cluster"), os.path.join(root, "labels"))
