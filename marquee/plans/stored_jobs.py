@@ -17,13 +17,14 @@ from marquee.operators import encoders as enc
 from marquee.operators import kmeans as km
 from marquee.operators import labels as lab
 from marquee.operators import reports
+from marquee.operators.listing_ranks import listing_ranks
 from marquee.operators.renumber import continued_numbers
 from marquee.operators.silhouette import seeded_sample, set_silhouette_by_cluster
 from marquee.operators.similarity import blocked_set_topk
 from marquee.operators.works import merge_works
 from marquee.plans.feature_jobs import encode_with_stored_vocab
 from marquee.plans.inputs import catalog, core_inputs
-from marquee.runtime import collect_bounded, scratch_path
+from marquee.runtime import checkpoint, collect_bounded, scratch_path
 from marquee.sources import storage
 from marquee.sources.exports import read_table
 
@@ -185,3 +186,19 @@ def keep_cluster_numbers(spark: SparkSession, tables_dir: str, out_dir: str | No
     storage.save_report_csv(spark.createDataFrame(matched, "fresh_cluster int, cluster int, n_titles long"), os.path.join(root, "matched_clusters"))
     table = F.broadcast(spark.createDataFrame(list(numbers.items()), "fresh_cluster int, cluster int"))
     return storage.stored(fresh.join(table, "fresh_cluster").select("title_id", "fresh_cluster", "cluster"), os.path.join(root, "labels"))
+
+
+def feature_space_validation(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """(features, title_id, match_title_id, rank, cosine_similarity): at which rank a
+    search by core or by cast features finds another listing of the same work.
+
+    Stores the table, and a CSV report of the share of titles with rank 10 or better.
+    """
+    root, inp = out_dir or scratch_path(spark, "validation"), core_inputs(spark, tables_dir)
+    cast, members = enc.fit_cast_space(inp.catalog), checkpoint(merge_works(inp.catalog)[1])
+    core_ranks = listing_ranks(inp.features, inp.space.names, members).select(F.lit("core").alias("features"), "*")
+    cast_ranks = listing_ranks(enc.cast_features(inp.catalog, cast), cast.names, members).select(F.lit("cast").alias("features"), "*")
+    ranks = storage.stored(core_ranks.unionAll(cast_ranks), os.path.join(root, "listing_ranks"))
+    share = F.avg((F.col("rank") <= 10).cast("double")).alias("share_in_top_10")
+    storage.save_report_csv(ranks.groupBy("features").agg(F.count("*").alias("n_titles"), share), os.path.join(root, "found_listings"))
+    return ranks
