@@ -32,8 +32,8 @@ def catalog_releases(spark: SparkSession, tables_dir: str, out_dir: str | None =
     root = out_dir or scratch_path(spark, "releases")
     lines, files = exports(spark, tables_dir)
     rows = monthly.monthly_rows(lines, files)
-    path = os.path.join(root, "monthly_rows")
-    rows.write.partitionBy("month").mode("overwrite").parquet(path)
+    path = scratch_path(spark, "monthly-rows")
+    rows.write.partitionBy("month").parquet(path)
     rows = spark.read.schema(rows.schema).parquet(path)
     months = files.select(monthly.month_of("delivered_at").alias("month")).distinct().orderBy("month").collect()
     catalog, changes = rows.where(F.lit(False)), []
