@@ -47,6 +47,20 @@ def test_chunks_out_of_reach_are_skipped():
     assert corpus.scored < 1000
 
 
+def test_only_chunks_of_like_sets_are_scored():
+    """Sets of one size are scored only where they have features in common."""
+    rng = np.random.default_rng(3)
+    bits = np.zeros((8000, 64), dtype=bool)
+    for block in range(0, 64, 8):
+        bits[np.arange(8000), block + rng.integers(0, 3, 8000)] = True
+    packed = np.packbits(bits, axis=1)
+    corpus = PackedCorpus(np.array([f"{i:04d}" for i in range(8000)]), [r.tobytes() for r in packed], 64)
+    rows, found, scores = corpus.search("cosine", packed[:1], np.array([4]), np.array([0]))
+    shared = (bits[1:] & bits[0]).sum(axis=1)
+    assert found.tolist() == (1 + np.lexsort((np.arange(7999), -shared))[:4]).tolist()
+    assert corpus.scored < 4000
+
+
 def test_a_hot_key_is_dealt_over_tasks(spark):
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
     before = {name: spark.conf.get(name) for name in settings}
