@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee.operators.catalog import build_catalog
-from marquee.operators.similarity import PackedCorpus, blocked_set_topk
+from marquee.operators.similarity import PackedCorpus, _titles_by_set, blocked_set_topk, packed_sets
 from marquee.operators.skew import spread_join
 
 
@@ -35,6 +35,26 @@ def test_topk_equals_sorting_all_pairs(spark, block_rows):
         assert sorted(found[q]) == [(i + 1, other, -score) for i, (score, other) in enumerate(best)]
 
 
+@pytest.mark.parametrize("block_rows", [50, 1000])
+def test_rows_with_the_same_set_are_scored_once(spark, block_rows):
+    """Each set stands for all its rows, and of a frequent one no more travel than can be asked for."""
+    rng = np.random.default_rng(5)
+    kinds = [set(np.flatnonzero(rng.random(8) < 0.4).tolist()) for _ in range(12)]
+    sets = {f"t{i:04d}": kinds[int(rng.integers(12) * rng.random())] for i in range(400)}
+    corpus = spark.createDataFrame([(c, sorted(s)) for c, s in sets.items()], "cid string, idx array<int>")
+    asked = [(f"{c}-{m}-{k}", c, k, m, own) for c in list(sets)[::9] for m, k, own in [("cosine", 4, False), ("jaccard", 25, True), ("cosine", 70, False)]]
+    queries = spark.createDataFrame([(q, sorted(sets[c]), c, k, m, own) for q, c, k, m, own in asked], "qid string, idx array<int>, self_id string, k int, metric string, include_self boolean")
+    found = {}
+    for r in blocked_set_topk(queries, corpus, 8, block_rows).collect():
+        found.setdefault(r["qid"], []).append((r["rank"], r["neighbor"], r["score"]))
+    for q, c, k, m, own in asked:
+        best = sorted((-_score(m, sets[c], s), other) for other, s in sets.items() if own or other != c)[:k]
+        assert sorted(found[q]) == [(i + 1, other, -score) for i, (score, other) in enumerate(best)]
+    packed = packed_sets(corpus, 8)
+    by_set = _titles_by_set(packed, 5).select("bits", F.size("ids").alias("n")).collect()
+    assert len(by_set) == len({frozenset(s) for s in sets.values()}) and max(r["n"] for r in by_set) == 5
+
+
 def test_chunks_out_of_reach_are_skipped():
     """Sets of very different sizes cannot be similar, so most are never scored."""
     bits = np.zeros((4000, 64), dtype=bool)
