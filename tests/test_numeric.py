@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from marquee.operators import similarity
 from marquee.operators.encoders import with_indices
 from marquee.operators.kmeans import assign, centre_update, fit_kmeans, fit_kmeans_reproducible, unit_rows
 from marquee.operators.profiling import numeric_summary
@@ -136,3 +137,14 @@ def test_reproducible_kmeans_matches_brute_force(spark, sf0001):
     expected = _numpy_reproducible_kmeans([r["title_id"] for r in rows], [list(r["active"]) for r in rows], names)
     got = {r["title_id"]: r["cluster"] for r in fit_kmeans_reproducible(inp.features, names).labels.collect()}
     assert got == expected
+
+
+def test_larger_tables_of_vectors_are_not_cut_into_more_blocks(spark, monkeypatch):
+    """Each vector is copied once for each block, so their number must not follow the table."""
+    monkeypatch.setattr(similarity, "DENSE_CHUNK", 5)
+    copies, replicate = [], similarity._replicate
+    monkeypatch.setattr(similarity, "_replicate", lambda df, n, name: copies.append(n) or replicate(df, n, name))
+    for n in (100, 400):
+        rows = spark.range(n).select(F.col("id").alias("vid"), F.array(F.cos("id"), F.sin("id")).cast("array<float>").alias("vec"))
+        blocked_dense_cosine_topk(rows, k=2)
+    assert len(copies) == 4 and len(set(copies)) == 1 and copies[0] > 1
