@@ -15,6 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.sources.buckets import Buckets
 from marquee.sources.storage import MissingTableError
 
 _LIST = "release string, folder string, published_at timestamp"
@@ -43,10 +44,14 @@ def load_release(spark: SparkSession, root: str, release: str | None = None) ->
     return spark.read.parquet(os.path.join(root, row["folder"]))
 
 
-def publish(table: DataFrame, root: str, release: str) -> DataFrame:
-    """Publish `table` as `release` and read it back."""
+def publish(table: DataFrame, root: str, release: str, buckets: Buckets | None = None) -> DataFrame:
+    """Publish `table` as `release` and read it back. With `buckets`, its files are
+    bucketed, so that joins with tables of the same buckets do not shuffle it."""
     spark, folder = table.sparkSession, f"{release}-{uuid.uuid4().hex[:12]}"
-    table.write.parquet(os.path.join(root, folder))
+    path = os.path.join(root, folder)
+    stored = buckets.store(table, path) if buckets else None
+    if stored is None:
+        table.write.parquet(path)
     line = spark.range(1).select(F.lit(release).alias("release"), F.lit(folder).alias("folder"), F.current_timestamp().alias("published_at"))
     line.coalesce(1).write.mode("append").parquet(_list_path(root))
-    return spark.read.schema(table.schema).parquet(os.path.join(root, folder))
+    return stored if stored is not None else spark.read.schema(table.schema).parquet(path)

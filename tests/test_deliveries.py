@@ -15,6 +15,7 @@ from marquee.operators.suggestions import nearest_texts, suggest_titles
 from marquee.plans import delivery_jobs, stored_jobs
 from marquee.plans.catalog_jobs import catalog_build
 from marquee.sources import releases
+from marquee.sources.buckets import Buckets
 from marquee.sources.storage import MissingTableError, load_report_csv
 from tests.conftest import data_root
 
@@ -102,3 +103,14 @@ def test_last_release_is_the_whole_catalog(spark, workdir):
     delivery_jobs.catalog_releases(spark, tables, workdir)
     last, whole = releases.load_release(spark, workdir).select(*CATALOG_COLUMNS), catalog_build(spark, tables)
     assert last.count() == whole.count() and last.exceptAll(whole).isEmpty()
+
+
+def test_tables_of_the_same_buckets_are_joined_without_a_shuffle(spark, workdir):
+    rows = spark.range(50).select(F.col("id").cast("string").alias("title_id"), (F.col("id") % 2).alias("month"))
+    with Buckets(spark, "title_id", 3) as buckets:
+        months = buckets.store(rows.repartition(3, "title_id"), f"{workdir}/months", "month")
+        first = releases.publish(months.where("month = 0").select("title_id"), workdir, "2026-01", buckets)
+        both = first.join(months.where("month = 1").select("title_id", "month"), "title_id", "full")
+        assert "Exchange" not in both._jdf.queryExecution().executedPlan().toString()
+        assert both.count() == 50
+    assert releases.load_release(spark, workdir).count() == 25
