@@ -9,6 +9,7 @@ import os
 import random
 import re
 import time
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -242,6 +243,18 @@ def test_language_of_held_out_documents(spark):
     assert found.select(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.97
 
 
+def test_fitting_languages_takes_little_memory(spark):
+    table = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
+    tracemalloc.start()
+    try:
+        model = language.fit_languages(table)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    size = sum(keys.nbytes + values.nbytes for keys, values in model.tables)
+    assert peak < 4 * size
+
+
 def test_texts_without_letters_have_no_language(docs):
     model = language.fit_languages(docs)
     found = {r["doc_id"]: r["lang_pred"] for r in language.identify_languages(docs, model).collect()}
