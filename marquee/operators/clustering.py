@@ -13,6 +13,7 @@ from marquee.operators import kmeans as km
 from marquee.operators import ward as wd
 from marquee.operators.encoders import with_indices
 from marquee.operators.silhouette import seeded_sample, set_silhouette
+from marquee.runtime import checkpoint
 
 METHODS = ("kmeans", "agglom")
 
@@ -28,19 +29,6 @@ class Clustering:
     config: ClusterConfig
 
 
-def _dense(features: DataFrame, names: Sequence[str], unit: bool) -> DataFrame:
-    d = len(names)
-    w = F.lit(1.0) / F.sqrt(F.size("idx").cast("double")) if unit else F.lit(1.0)
-    indexed = with_indices(features, names)
-    return indexed.select(
-        F.conv("title_id", 16, 10).cast("long").alias("tid"),
-        F.transform(
-            F.sequence(F.lit(0), F.lit(d - 1)),
-            lambda i: F.when(F.array_contains("idx", i), w).otherwise(F.lit(0.0)),
-        ).alias("vec"),
-    )
-
-
 def fit_clusters(features: DataFrame, names: Sequence[str], cfg: ClusterConfig = ClusterConfig(),
                  score: bool = False) -> Clustering:
     """Cluster feature sets with k-means or Ward ('agglom'), on unit rows
@@ -56,8 +44,8 @@ def fit_clusters(features: DataFrame, names: Sequence[str], cfg: ClusterConfig =
         model = km.fit_kmeans(features, names, cfg.k, cfg.random_state, cfg.max_iter, cfg.use_cosine)
         labels = model.labels.select("title_id", "cluster")
     else:
-        dense = _dense(features, names, cfg.use_cosine)
-        clusters, members = wd.identical_groups(dense, "tid", "vec")
+        indexed = with_indices(features, names).select(F.conv("title_id", 16, 10).cast("long").alias("tid"), "idx")
+        clusters, members = wd.set_groups(checkpoint(indexed), "tid", "idx", len(names), cfg.use_cosine)
         cut = wd.ward(clusters, members, cfg.k)
         labels = cut.select(F.lpad(F.lower(F.conv(F.col("member").cast("string"), 10, 16)), 12, "0").alias("title_id"), "cluster")
     value = None
