@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators import similarity
 from marquee.operators.encoders import with_indices
-from marquee.operators.kmeans import assign, centre_update, fit_kmeans, fit_kmeans_reproducible, unit_rows
+from marquee.operators.kmeans import assign, centre_update, distinct_rows, fit_kmeans, fit_kmeans_reproducible, unit_rows
 from marquee.operators.profiling import numeric_summary
 from marquee.operators.silhouette import dense_silhouette
 from marquee.operators.similarity import blocked_dense_cosine_topk
@@ -148,3 +148,22 @@ def test_larger_tables_of_vectors_are_not_cut_into_more_blocks(spark, monkeypatc
         rows = spark.range(n).select(F.col("id").alias("vid"), F.array(F.cos("id"), F.sin("id")).cast("array<float>").alias("vec"))
         blocked_dense_cosine_topk(rows, k=2)
     assert len(copies) == 4 and len(set(copies)) == 1 and copies[0] > 1
+
+
+def test_steps_over_distinct_rows_equal_steps_over_all(spark):
+    names = ["a", "b", "c"]
+    active = [["a"], ["a", "b"], ["a"], [], ["b", "c"], ["a"], []]
+    features = spark.createDataFrame([(f"t{i}", x) for i, x in enumerate(active)], "title_id string, active array<string>")
+    rows = unit_rows(features, names)
+    sets = distinct_rows(rows)
+    assert {(r["title_id"], r["n"]) for r in sets.collect()} == {("t0", 3), ("t1", 1), ("t3", 2), ("t4", 1)}
+    centres = [[1.0, 0.0, 0.0], [0.0, 1.0, 0.0]]
+    assert centre_update(sets, centres, 3) == centre_update(rows, centres, 3)
+
+
+def test_sweep_agrees_with_the_single_jobs(spark, sf0001):
+    row = cluster_jobs.cluster_count_sweep(spark, sf0001, ks=(12,)).first()
+    costs = cluster_jobs.kmeans_cost(spark, sf0001).collect()
+    assert row["n_clusters"] == len(costs)
+    assert math.isclose(row["cost"], sum(r["sse"] for r in costs), rel_tol=1e-9)
+    assert math.isclose(row["silhouette"], cluster_jobs.silhouette_reproducible(spark, sf0001).first()["silhouette"], rel_tol=1e-9)
